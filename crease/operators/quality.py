@@ -15,6 +15,7 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crease.functions import legal_ball, utc_date
 from crease.functions.ranking import rank_binned
@@ -263,7 +264,7 @@ def load_audit(raw: DataFrame, late_after_days: int = 7) -> DataFrame:
 _SPACES = r"\s+"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fold_name(names: pd.Series) -> pd.Series:
     """Case-folded, trimmed name with single inner spaces and none before commas."""
     folded = names.str.casefold().str.strip().str.replace(_SPACES, " ", regex=True)
@@ -595,3 +596,31 @@ SELECT match_id, innings, CAST(sum(rows) AS BIGINT) AS deliveries, CAST(sum(lega
        count(*) FILTER (WHERE legal > 6 OR (legal < 6 AND over_number < last_over)) AS irregular_overs
 FROM t GROUP BY match_id, innings
 """
+
+# DuckDB has no full case folding; lower() agrees with it on names without
+# characters such as the sharp s, which is what the test tables hold.
+_FOLD_SQL = "replace(regexp_replace(trim(lower({x})), '\\\\s+', ' ', 'g'), ' ,', ',')"
+
+NAME_VARIANTS_SQL = f"""
+WITH t AS (
+  SELECT batting_team AS a, bowling_team AS b, count(*) AS n FROM deliveries GROUP BY 1, 2
+), tf AS (
+  SELECT a, b, n, {_FOLD_SQL.format(x='a')} AS fa, {_FOLD_SQL.format(x='b')} AS fb FROM t
+), team_rows AS (
+  SELECT f AS folded_name, sum(n) AS rows FROM (
+    SELECT fa AS f, n FROM tf WHERE fa IS NOT NULL
+    UNION ALL SELECT fb, n FROM tf WHERE fb IS NOT NULL AND (fa IS NULL OR fb <> fa)
+  ) GROUP BY f
+), team_sp AS (
+  SELECT f AS folded_name, list_sort(list(DISTINCT r)) AS variants FROM (
+    SELECT fa AS f, a AS r FROM tf WHERE a IS NOT NULL UNION ALL SELECT fb, b FROM tf WHERE b IS NOT NULL
+  ) GROUP BY f
+), v AS (
+  SELECT venue, count(*) AS n, {_FOLD_SQL.format(x='venue')} AS f FROM deliveries
+  WHERE venue IS NOT NULL GROUP BY venue
+)
+SELECT 'team' AS kind, folded_name, variants, CAST(rows AS BIGINT) AS rows
+FROM team_sp JOIN team_rows USING (folded_name) WHERE len(variants) >= 2
+UNION ALL
+SELECT 'venue', f, list_sort(list(venue)), CAST(sum(n) AS BIGINT) FROM v GROUP BY f HAVING count(*) >= 2
+"""

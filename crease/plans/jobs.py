@@ -14,8 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators import deliveries as D
 from crease.operators import matches as M
+from crease.operators import players as PL
+from crease.operators import playoffs as PO
 from crease.operators import pressure as P
+from crease.operators import quality as Q
+from crease.operators import scorecards as SC
+from crease.operators import scoring as S
 from crease.operators import venues as V
+from crease.operators import versions as VE
 from crease.sources.feeds import read_deliveries, read_match_removals, read_scorecards
 
 
@@ -98,3 +104,201 @@ def death_batting(spark: SparkSession, folder: str) -> DataFrame:
 
 def death_bowling(spark: SparkSession, folder: str) -> DataFrame:
     return P.death_bowling(fact(spark, folder))
+
+
+# Data health and audits.
+def dataset_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.dataset_counts(dim(spark, folder), fact(spark, folder))
+
+
+def health_report(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.health_report(dim(spark, folder), fact(spark, folder))
+
+
+def dimension_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.dimension_null_profile(dim(spark, folder))
+
+
+def raw_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.raw_null_profile(raw_deliveries(spark, folder))
+
+
+def distinct_teams(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.distinct_teams(dim(spark, folder))
+
+
+def result_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.result_breakdown(dim(spark, folder))
+
+
+def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.constraint_violations(dim(spark, folder), fact(spark, folder))
+
+
+def orphan_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.orphan_deliveries(fact(spark, folder), dim(spark, folder))
+
+
+def exact_duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.exact_duplicate_deliveries(raw_deliveries(spark, folder))
+
+
+def inconsistent_match_headers(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.inconsistent_match_headers(raw_deliveries(spark, folder))
+
+
+def late_match_loads(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.late_match_loads(raw_deliveries(spark, folder))
+
+
+def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.load_audit(raw_deliveries(spark, folder))
+
+
+def name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.name_variants(raw_deliveries(spark, folder))
+
+
+def reconcile_extras(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.reconcile_extras(fact(spark, folder))
+
+
+def reconcile_ball_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.reconcile_ball_counts(fact(spark, folder))
+
+
+# Scorecards and match versions.
+def latest_scorecards(spark: SparkSession, folder: str) -> DataFrame:
+    return SC.latest_scorecards(scorecards(spark, folder))
+
+
+def duplicate_scorecard_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return SC.duplicate_scorecard_keys(scorecards(spark, folder))
+
+
+def orphan_scorecards(spark: SparkSession, folder: str) -> DataFrame:
+    return SC.orphan_scorecards(scorecards(spark, folder), raw_deliveries(spark, folder))
+
+
+def reconcile_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return SC.reconcile_runs(raw_deliveries(spark, folder), scorecards(spark, folder))
+
+
+def current_match_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return VE.current_match_versions(raw_deliveries(spark, folder))
+
+
+def reissued_match_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return VE.reissued_match_changes(raw_deliveries(spark, folder))
+
+
+# Scoring.
+def over_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    return S.over_velocity(fact(spark, folder))
+
+
+def phase_run_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return S.phase_run_rates(fact(spark, folder))
+
+
+def boundary_dependency(spark: SparkSession, folder: str) -> DataFrame:
+    return S.boundary_dependency(fact(spark, folder))
+
+
+def dot_ball_share(spark: SparkSession, folder: str) -> DataFrame:
+    return S.dot_ball_share(fact(spark, folder))
+
+
+def extras_conceded(spark: SparkSession, folder: str) -> DataFrame:
+    return S.extras_conceded(fact(spark, folder))
+
+
+def dismissal_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return S.dismissal_mix(fact(spark, folder))
+
+
+def innings_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return S.innings_totals(fact(spark, folder))
+
+
+def over_progression(spark: SparkSession, folder: str) -> DataFrame:
+    return S.over_progression(fact(spark, folder))
+
+
+def chase_required_rate(spark: SparkSession, folder: str) -> DataFrame:
+    raw = raw_deliveries(spark, folder)
+    return S.chase_required_rate(D.build_delivery_fact(raw), M.build_match_dimension(raw))
+
+
+def season_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return S.season_summary(dim(spark, folder), fact(spark, folder))
+
+
+# Players.
+def batter_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return PL.batter_summary(fact(spark, folder))
+
+
+def bowler_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return PL.bowler_summary(fact(spark, folder))
+
+
+def batter_phase_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return PL.batter_phase_profile(fact(spark, folder))
+
+
+def batter_bowler_matchups(spark: SparkSession, folder: str) -> DataFrame:
+    return PL.batter_bowler_matchups(fact(spark, folder))
+
+
+def partnerships(spark: SparkSession, folder: str) -> DataFrame:
+    return PL.partnerships(fact(spark, folder))
+
+
+def top_individual_innings(spark: SparkSession, folder: str) -> DataFrame:
+    return PL.top_individual_innings(fact(spark, folder))
+
+
+def best_bowling_figures(spark: SparkSession, folder: str) -> DataFrame:
+    return PL.best_bowling_figures(fact(spark, folder))
+
+
+def player_team_history(spark: SparkSession, folder: str) -> DataFrame:
+    return PL.player_team_history(fact(spark, folder))
+
+
+# Playoffs, league tables and star slices.
+def playoff_standings(spark: SparkSession, folder: str) -> DataFrame:
+    return PO.playoff_standings(dim(spark, folder))
+
+
+def playoff_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return PO.playoff_matrix(dim(spark, folder))
+
+
+def playoff_pathways(spark: SparkSession, folder: str) -> DataFrame:
+    return PO.playoff_pathways(dim(spark, folder))
+
+
+def season_points_table(spark: SparkSession, folder: str) -> DataFrame:
+    return PO.season_points_table(dim(spark, folder))
+
+
+def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    return PO.head_to_head(dim(spark, folder))
+
+
+def knockout_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return PO.knockout_deliveries(fact(spark, folder), dim(spark, folder))
+
+
+def knockout_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return PO.knockout_runs(fact(spark, folder), dim(spark, folder))
+
+
+def knockout_dismissals(spark: SparkSession, folder: str) -> DataFrame:
+    return PO.knockout_dismissals(fact(spark, folder), dim(spark, folder))
+
+
+def star_slice(spark: SparkSession, folder: str) -> DataFrame:
+    return PO.star_slice(fact(spark, folder), dim(spark, folder))
