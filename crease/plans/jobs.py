@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crease.operators import deliveries as D
 from crease.operators import matches as M
@@ -22,6 +23,8 @@ from crease.operators import scorecards as SC
 from crease.operators import scoring as S
 from crease.operators import venues as V
 from crease.operators import versions as VE
+from crease.session import ensure_database
+from crease.sources import catalog as CAT
 from crease.sources.feeds import read_deliveries, read_match_removals, read_scorecards
 
 
@@ -302,3 +305,45 @@ def knockout_dismissals(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_slice(spark: SparkSession, folder: str) -> DataFrame:
     return PO.star_slice(fact(spark, folder), dim(spark, folder))
+
+
+# Stored tables.  Each job keeps its tables in its own catalog database.
+def build_star_tables(spark: SparkSession, folder: str, database: str = "crease_star") -> DataFrame:
+    """Builds and stores both star tables; returns (table_name, row_count)."""
+    return CAT.store_star_tables(spark, raw_deliveries(spark, folder), database)
+
+
+def load_star_tables(spark: SparkSession, folder: str, database: str = "crease_analytics") -> DataFrame:
+    """Recreates the typed analytics tables and loads them by column name."""
+    return CAT.load_star_tables(spark, raw_deliveries(spark, folder), database)
+
+
+def publish_analytic_views(spark: SparkSession, folder: str, database: str = "crease_views") -> DataFrame:
+    """Stores the star tables and publishes the venue and pressure views over them.
+
+    Returns one row per view with its name and row count.
+    """
+    CAT.store_star_tables(spark, raw_deliveries(spark, folder), database)
+    views = CAT.register_views(spark, database)
+    parts = [
+        spark.table(v).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(v).alias("view_name"), "row_count")
+        for v in views
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+def write_fact_lookup_layout(spark: SparkSession, folder: str, database: str = "crease_lookup") -> DataFrame:
+    """Stores the fact in the lookup layout and returns it as read back."""
+    ensure_database(spark, database)
+    return CAT.write_lookup_layout(spark, fact(spark, folder), f"{database}.fact_deliveries")
+
+
+def cascade_delete_matches(spark: SparkSession, folder: str, database: str = "crease_cascade") -> DataFrame:
+    """Stores the star tables, then deletes the requested matches from both."""
+    CAT.store_star_tables(spark, raw_deliveries(spark, folder), database)
+    return CAT.cascade_delete(spark, database, match_removals(spark, folder))
+
+
+def quarantine_invalid_deliveries(spark: SparkSession, folder: str, database: str = "crease_intake") -> DataFrame:
+    """Splits the raw feed into clean and quarantined tables; returns the quarantine."""
+    return CAT.quarantine_deliveries(spark, raw_deliveries(spark, folder), database)
