@@ -21,6 +21,7 @@ from crease.operators import pressure as P
 from crease.operators import quality as Q
 from crease.operators import scorecards as SC
 from crease.operators import scoring as S
+from crease.operators import sketches as SK
 from crease.operators import venues as V
 from crease.operators import versions as VE
 from crease.session import ensure_database
@@ -347,3 +348,20 @@ def cascade_delete_matches(spark: SparkSession, folder: str, database: str = "cr
 def quarantine_invalid_deliveries(spark: SparkSession, folder: str, database: str = "crease_intake") -> DataFrame:
     """Splits the raw feed into clean and quarantined tables; returns the quarantine."""
     return CAT.quarantine_deliveries(spark, raw_deliveries(spark, folder), database)
+
+
+# One-pass estimates over the whole feed.
+def approx_dataset_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return SK.approx_dataset_counts(raw_deliveries(spark, folder))
+
+
+def approx_distinct_players_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    return SK.approx_distinct_players_by_season(fact(spark, folder))
+
+
+def approx_innings_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return SK.approx_innings_score_quantiles(dim(spark, folder))
+
+
+def approx_top_run_scorers(spark: SparkSession, folder: str) -> DataFrame:
+    return SK.approx_top_run_scorers(raw_deliveries(spark, folder))

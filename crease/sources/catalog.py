@@ -15,9 +15,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.operators.deliveries import build_delivery_fact
-from crease.operators.matches import build_match_dimension
-from crease.operators.quality import split_valid
+from crease.operators.deliveries import DELIVERY_FACT_SQL, build_delivery_fact
+from crease.operators.matches import MATCH_DIMENSION_SQL, build_match_dimension
+from crease.operators.quality import QUARANTINE_INVALID_DELIVERIES_SQL, split_valid
 from crease.schemas import (
     DEFAULT_SEASONS,
     DIM_DEFAULTS,
@@ -289,3 +289,35 @@ def quarantine_deliveries(spark: SparkSession, raw: DataFrame, database: str) ->
     replace_table(spark, clean, f"{database}.clean_deliveries")
     replace_table(spark, bad, f"{database}.quarantined_deliveries")
     return spark.table(f"{database}.quarantined_deliveries")
+
+
+# Reference SQL over the raw tables, stating what each stored-table job returns.
+STORED_STAR_COUNTS_SQL = f"""
+SELECT 'dim_matches' AS table_name, count(*) AS row_count FROM ({MATCH_DIMENSION_SQL}) AS d
+UNION ALL
+SELECT 'fact_deliveries', count(*) FROM ({DELIVERY_FACT_SQL}) AS f
+"""
+
+LOADED_STAR_COUNTS_SQL = f"""
+SELECT 'dim_matches' AS table_name, 16 AS column_count, count(*) AS row_count FROM ({MATCH_DIMENSION_SQL}) AS d
+UNION ALL
+SELECT 'fact_deliveries', 26, count(*) FROM ({DELIVERY_FACT_SQL}) AS f
+"""
+
+CASCADE_DELETE_COUNTS_SQL = f"""
+WITH gone AS (SELECT DISTINCT match_id FROM match_removals WHERE match_id IS NOT NULL),
+d AS ({MATCH_DIMENSION_SQL}),
+f AS ({DELIVERY_FACT_SQL}),
+counts AS (
+  SELECT 'dim_matches' AS table_name, count(*) AS rows_before,
+         count(*) FILTER (WHERE match_id IN (SELECT match_id FROM gone)) AS rows_deleted FROM d
+  UNION ALL
+  SELECT 'fact_deliveries', count(*),
+         count(*) FILTER (WHERE match_id IN (SELECT match_id FROM gone)) FROM f
+)
+SELECT table_name, rows_before, rows_deleted, rows_before - rows_deleted AS rows_after FROM counts
+"""
+
+LOOKUP_LAYOUT_SQL = DELIVERY_FACT_SQL
+
+QUARANTINED_DELIVERIES_SQL = QUARANTINE_INVALID_DELIVERIES_SQL
