@@ -15,17 +15,20 @@ from pyspark.sql import functions as F
 
 from crease.operators import deliveries as D
 from crease.operators import matches as M
+from crease.operators import models as ML
 from crease.operators import players as PL
 from crease.operators import playoffs as PO
 from crease.operators import pressure as P
 from crease.operators import quality as Q
+from crease.operators import ratings as RT
 from crease.operators import scorecards as SC
 from crease.operators import scoring as S
 from crease.operators import sketches as SK
 from crease.operators import venues as V
 from crease.operators import versions as VE
-from crease.session import ensure_database
+from crease.session import ensure_database, shared_dir
 from crease.sources import catalog as CAT
+from crease.sources import files as FILES
 from crease.sources.feeds import read_deliveries, read_match_removals, read_scorecards
 
 
@@ -365,3 +368,37 @@ def approx_innings_score_quantiles(spark: SparkSession, folder: str) -> DataFram
 
 def approx_top_run_scorers(spark: SparkSession, folder: str) -> DataFrame:
     return SK.approx_top_run_scorers(raw_deliveries(spark, folder))
+
+
+# Delivery files and CSV export.
+def read_raw_delivery_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw delivery CSV files under `path`, typed by the declared raw schema."""
+    return FILES.read_delivery_csv(spark, path)
+
+
+def read_delivery_zip_archives(spark: SparkSession, path: str) -> DataFrame:
+    """Deliveries in the all_matches.csv member of every ZIP archive under `path`."""
+    return FILES.read_delivery_zip_archives(spark, path)
+
+
+def export_star_csv(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Exports both star tables as CSV folders and returns the dimension read back.
+
+    `target` defaults to an exports folder under the shared checkpoint folder.
+    """
+    where = target or os.path.join(shared_dir(spark), "exports", "star_csv")
+    dim_back, _ = FILES.export_star_csv(spark, dim(spark, folder), fact(spark, folder), where)
+    return dim_back
+
+
+# Ratings and learned models.
+def team_elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return RT.team_elo_ratings(dim(spark, folder))
+
+
+def chase_win_probability(spark: SparkSession, folder: str) -> DataFrame:
+    return ML.chase_win_probability(fact(spark, folder), dim(spark, folder))
+
+
+def first_innings_projection(spark: SparkSession, folder: str) -> DataFrame:
+    return ML.first_innings_projection(fact(spark, folder), dim(spark, folder))
