@@ -30,6 +30,7 @@ from crease.session import ensure_database, shared_dir
 from crease.sources import catalog as CAT
 from crease.sources import files as FILES
 from crease.sources.feeds import read_deliveries, read_match_removals, read_scorecards
+from crease.streaming import updates as UP
 
 
 def raw_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -353,6 +354,18 @@ def quarantine_invalid_deliveries(spark: SparkSession, folder: str, database: st
     return CAT.quarantine_deliveries(spark, raw_deliveries(spark, folder), database)
 
 
+def merge_match_updates(
+    spark: SparkSession, folder: str, database: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Merges the feed into stored tables in `batches` slices of loads; returns the stored dimension.
+
+    Each call without `database` starts from an empty database of its own.
+    """
+    return UP.merge_match_updates(
+        spark, raw_deliveries(spark, folder), match_removals(spark, folder), database, batches
+    )
+
+
 # One-pass estimates over the whole feed.
 def approx_dataset_counts(spark: SparkSession, folder: str) -> DataFrame:
     return SK.approx_dataset_counts(raw_deliveries(spark, folder))
