@@ -415,3 +415,13 @@ def chase_win_probability(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_innings_projection(spark: SparkSession, folder: str) -> DataFrame:
     return ML.first_innings_projection(fact(spark, folder), dim(spark, folder))
+
+
+def chase_model_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out log loss of the chase model beside always predicting the training win rate."""
+    return ML.chase_model_quality(fact(spark, folder), dim(spark, folder))
+
+
+def projection_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out error of the first-innings projection beside doubling the ten-over score."""
+    return ML.projection_quality(ML.first_innings_projection(fact(spark, folder), dim(spark, folder)))
