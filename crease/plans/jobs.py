@@ -263,6 +263,10 @@ def partnerships(spark: SparkSession, folder: str) -> DataFrame:
     return PL.partnerships(fact(spark, folder))
 
 
+def batting_position_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return PL.batting_position_profile(fact(spark, folder))
+
+
 def bowler_spells(spark: SparkSession, folder: str) -> DataFrame:
     return PL.bowler_spells(fact(spark, folder))
 

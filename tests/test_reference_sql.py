@@ -58,6 +58,7 @@ CASES = [
     ("crease.operators.players", "batter_bowler_matchups", "BATTER_BOWLER_MATCHUPS_SQL", "fact"),
     ("crease.operators.players", "partnerships", "PARTNERSHIPS_SQL", "fact"),
     ("crease.operators.players", "bowler_spells", "BOWLER_SPELLS_SQL", "fact"),
+    ("crease.operators.players", "batting_position_profile", "BATTING_POSITION_PROFILE_SQL", "fact"),
     ("crease.operators.players", "top_individual_innings", "TOP_INDIVIDUAL_INNINGS_SQL", "fact"),
     ("crease.operators.players", "best_bowling_figures", "BEST_BOWLING_FIGURES_SQL", "fact"),
     ("crease.operators.players", "player_team_history", "PLAYER_TEAM_HISTORY_SQL", "fact"),
