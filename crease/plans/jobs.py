@@ -233,6 +233,10 @@ def over_progression(spark: SparkSession, folder: str) -> DataFrame:
     return S.over_progression(fact(spark, folder))
 
 
+def fall_of_wickets(spark: SparkSession, folder: str) -> DataFrame:
+    return S.fall_of_wickets(fact(spark, folder))
+
+
 def chase_required_rate(spark: SparkSession, folder: str) -> DataFrame:
     raw = raw_deliveries(spark, folder)
     return S.chase_required_rate(D.build_delivery_fact(raw), M.build_match_dimension(raw))

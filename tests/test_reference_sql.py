@@ -50,6 +50,7 @@ CASES = [
     ("crease.operators.scoring", "dismissal_mix", "DISMISSAL_MIX_SQL", "fact"),
     ("crease.operators.scoring", "innings_totals", "INNINGS_TOTALS_SQL", "fact"),
     ("crease.operators.scoring", "over_progression", "OVER_PROGRESSION_SQL", "fact"),
+    ("crease.operators.scoring", "fall_of_wickets", "FALL_OF_WICKETS_SQL", "fact"),
     ("crease.operators.scoring", "chase_required_rate", "CHASE_REQUIRED_RATE_SQL", "fd"),
     ("crease.operators.scoring", "season_summary", "SEASON_SUMMARY_SQL", "dimfact"),
     ("crease.operators.players", "batter_summary", "BATTER_SUMMARY_SQL", "fact"),
