@@ -64,12 +64,52 @@ def flat(batches: list[pa.RecordBatch], column: str) -> np.ndarray:
     return np.concatenate([b.column(column).flatten().to_numpy(zero_copy_only=False) for b in batches])
 
 
+def returned(docs: np.ndarray, values: list[np.ndarray], buckets: int) -> pa.RecordBatch:
+    """One row per bucket of documents: ids, how many values each has, and the values, given in any order."""
+    bucket = docs.astype(np.uint64) % np.uint64(buckets)
+    order = np.lexsort((docs, bucket))
+    starts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    docs = docs[order]
+    first = runs(docs, starts)
+    per_bucket = np.searchsorted(first, starts)
+    columns = [lists(v[order], starts, pa.from_numpy_dtype(v.dtype)) for v in values]
+    return pa.record_batch(
+        [pa.array(np.arange(buckets), pa.int32()), lists(docs[first], per_bucket, pa.int64()), lists(np.diff(np.append(first, len(docs))), per_bucket, pa.int32()), *columns],
+        ["bucket", "docs", "counts", *(f"v{k}" for k in range(len(values)))],
+    )
+
+
+def gathered(parts: DataFrame, **columns: str) -> DataFrame:
+    """One row per document with all values returned for it, as one array for each of `columns` (name and item type)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [b for b in batches if b.num_rows]
+        if not held:
+            return
+        docs = np.repeat(flat(held, "docs"), flat(held, "counts"))
+        values = [flat(held, f"v{k}") for k in range(len(columns))]
+        held.clear()
+        order = np.argsort(docs, kind="stable")
+        docs, values = docs[order], [v[order] for v in values]
+        first = np.append(runs(docs, np.zeros(0, np.int64)), len(docs))
+        for k in range(0, len(first) - 1, 10_000):
+            own = first[k : k + 10_001]
+            yield pa.record_batch([pa.array(docs[own[:-1]]), *(lists(v[own[0] : own[-1]], own - own[0], pa.from_numpy_dtype(v.dtype)) for v in values)], ["doc_id", *columns])
+
+    spread = parts.where(F.size("docs") > 0).repartition(bucket_count(parts.sparkSession), "bucket")
+    return spread.mapInArrow(run, ", ".join(["doc_id long", *(f"{name} array<{kind}>" for name, kind in columns.items())]))
+
+
+def return_schema(*kinds: str) -> str:
+    return ", ".join(["bucket int, docs array<long>, counts array<int>", *(f"v{k} array<{kind}>" for k, kind in enumerate(kinds))])
+
+
 def meet(dealt: DataFrame, chosen) -> DataFrame:
     """(doc_id, codes): the codes of each document that `chosen` picks out of all that meet.
 
-    `chosen` gets codes in ascending order, their documents, and where each
-    distinct code begins; it returns a mask.
+    `chosen` gets codes in ascending order with their documents and returns a mask.
     """
+    buckets = bucket_count(dealt.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [b for b in batches if b.num_rows]
@@ -82,18 +122,7 @@ def meet(dealt: DataFrame, chosen) -> DataFrame:
         codes, docs = codes[order], docs[order]
         del order
         keep = chosen(codes, docs)
-        codes, docs = codes[keep], docs[keep]
-        order = np.argsort(docs, kind="stable")
-        codes, docs = codes[order], docs[order]
-        first = runs(docs, np.zeros(0, np.int64))
-        for k in range(0, len(first), 10_000):
-            own = np.append(first, len(docs))[k : k + 10_001]
-            yield pa.record_batch([pa.array(docs[own[:-1]]), lists(codes[own[0] : own[-1]].view(np.int32), own - own[0], pa.int32())], ["doc_id", "codes"])
-
-    spread = dealt.where(F.size("codes") > 0).repartition(bucket_count(dealt.sparkSession), "bucket")
-    return spread.mapInArrow(run, "doc_id long, codes array<int>")
-
+        yield returned(docs[keep], [codes[keep].view(np.int32)], buckets)
 
-def gathered(parts: DataFrame, *columns: str) -> DataFrame:
-    """One row per document with each of its arrays joined end to end."""
-    return parts.groupBy("doc_id").agg(*[F.flatten(F.collect_list(c)).alias(c) for c in columns])
+    spread = dealt.where(F.size("codes") > 0).repartition(buckets, "bucket")
+    return gathered(spread.mapInArrow(run, return_schema("int")), codes="int")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import decontamination, language, mixture, run_index, simhash
+from crease.llm import blocks, decontamination, language, licences, mixture, neighbours, quality, run_index, simhash, url_filter
 from crease.llm.ngrams import held_out
 
 
@@ -39,3 +39,40 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 50-byte strings of earlier ones."""
     return run_index.without_repeats(table(spark, folder, "documents"), length=50).drop("kept_text")
+
+
+#: Hosts and paths that are blocked or allowed; the longest that fits decides.
+URL_RULES = [
+    url_filter.Rule("net", "/", "block"),
+    url_filter.Rule("example.net", "/en/", "allow"),
+    url_filter.Rule("example.com", "/de/", "block"),
+    url_filter.Rule("org", "/fr/", "allow"),
+]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is blocked, by a rule or through an alias."""
+    return url_filter.judge_urls(table(spark, folder, "pages"), URL_RULES)
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every paragraph of the documents that speaks of a licence, with its family."""
+    return licences.scan_licences(table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labels."""
+    labels = table(spark, folder, "labels")
+    found = quality.score_quality(table(spark, folder, "documents"), labels.where(~held_out("doc_id")))
+    return found.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def repeated_windows_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 35-word sequences that stand in several places."""
+    return blocks.without_repeated_windows(table(spark, folder, "documents"), window=35).drop("kept_text")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)

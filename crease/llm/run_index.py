@@ -185,19 +185,23 @@ def stream(index: RunIndex, text: np.ndarray, starts: np.ndarray, counts: np.nda
     """The earliest document with each string of each piece, all pieces walked backwards in step."""
     ends = np.cumsum(counts)
     found = np.zeros(ends[-1] if len(ends) else 0, np.int64)
+    first_run = np.minimum(np.searchsorted(index.keys, np.arange(len(index.samples)) << 8), max(len(index.keys) - 1, 0))
     active = np.argsort(-counts, kind="stable")
     block, left = index.entries[active], counts[active]
     for step in range(1, int(counts.max(initial=0)) + 1):
         on = np.searchsorted(-left, -step, "right")
         active, block, left = active[:on], block[:on], left[:on]
         byte = text[starts[active] + left - step]
-        block = index.targets[np.searchsorted(index.keys, block << 8 | byte)]
+        key, run = block << 8 | byte, first_run[block]
+        other = np.flatnonzero(index.keys[run] != key)
+        run[other] = np.searchsorted(index.keys, key[other])
+        block = index.targets[run]
         found[ends[active] - step] = index.samples[block]
     return found
 
 
-def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """(doc_id, starts, ends): stretches covered by strings that an earlier document has."""
+def _repeats(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Where stretches covered by strings that an earlier document has begin and end."""
     held = [b for b in batches if b.num_rows]
     if not held:
         return
@@ -224,6 +228,7 @@ def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
     earliest = stream(index, spaced, apart, counts[first])
     del spaced, index
     base = np.cumsum(counts[first]) - counts[first]
+    found = []
     for k in range(0, len(docs), 1 << 18):
         own = slice(k, k + (1 << 18))
         n = counts[own]
@@ -236,11 +241,10 @@ def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         new = np.concatenate(([True], (piece[1:] != piece[:-1]) | (at[1:] != at[:-1] + 1)))
         begin = np.flatnonzero(new)
         end = np.append(begin[1:], len(at)) - 1
-        doc = docs[own][piece[begin]]
-        by_doc = np.argsort(doc, kind="stable")
-        doc, begin, end = doc[by_doc], at[begin][by_doc], at[end][by_doc] + length
-        cut = np.append(meeting.runs(doc, np.zeros(0, np.int64)), len(doc))
-        yield pa.record_batch([pa.array(doc[cut[:-1]]), meeting.lists(begin, cut, pa.int64()), meeting.lists(end, cut, pa.int64())], ["doc_id", "starts", "ends"])
+        found.append((docs[own][piece[begin]], at[begin], at[end] + length))
+    if found:
+        doc, begin, end = map(np.concatenate, zip(*found))
+        yield meeting.returned(doc, [begin, end], buckets)
 
 
 def removed_bytes(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -290,11 +294,11 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id
     carried = [F.struct(*carry).alias("carried")] if carry else []
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"), *carried)
     seeds = texts.select("doc_id", "text").mapInArrow(lambda x: _seeds(x, length, SEED, buckets), meeting.SCHEMA)
-    shared = meeting.gathered(meeting.meet(seeds, _shared), "codes")
+    shared = meeting.meet(seeds, _shared)
     # Both joins shuffle the same columns of the documents in the same way, so Spark shuffles them once.
     suspects = texts.join(shared, "doc_id", "left").mapInArrow(lambda x: _suspects(x, length, SEED, buckets), "bucket int, docs array<long>, places array<long>, counts array<int>, texts binary")
-    repeats = suspects.where(F.size("docs") > 0).repartition(buckets, "bucket").mapInArrow(lambda x: _repeats(x, length), "doc_id long, starts array<long>, ends array<long>")
-    spans = meeting.gathered(repeats, "starts", "ends")
+    repeats = suspects.where(F.size("docs") > 0).repartition(buckets, "bucket").mapInArrow(lambda x: _repeats(x, length, buckets), meeting.return_schema("long", "long"))
+    spans = meeting.gathered(repeats, starts="long", ends="long")
     schema = StructType([f for f in texts.schema if f.name != "text"])
     for name, kind in (("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long"), ("kept_sha256", "string"), ("kept_text", "string")):
         schema.add(name, kind)
