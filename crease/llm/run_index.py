@@ -25,7 +25,7 @@ from crease.llm import meeting
 from crease.llm.text import byte_codes, pieces, rolling_hashes, run_hashes
 
 LENGTH = 50
-SEED = 24
+SEED = 20
 _CHUNK = 1 << 20
 _PLACE = np.uint64((1 << 24) - 1)
 
@@ -113,7 +113,7 @@ def _suspects(batches: Iterator[pa.RecordBatch], length: int, seed: int, buckets
             [
                 pa.array(np.arange(buckets), pa.int32()),
                 meeting.lists(rows.column("doc_id").to_numpy()[row], starts, pa.int64()),
-                meeting.lists(first - offsets[row], starts, pa.int64()),
+                meeting.lists(first - offsets[row], starts, pa.int32()),
                 meeting.lists(counts, starts, pa.int32()),
                 texts.cast(pa.binary()),
             ],
@@ -244,7 +244,7 @@ def _repeats(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> It
         found.append((docs[own][piece[begin]], at[begin], at[end] + length))
     if found:
         doc, begin, end = map(np.concatenate, zip(*found))
-        yield meeting.returned(doc, [begin, end], buckets)
+        yield meeting.returned(doc, [begin.astype(np.int32), end.astype(np.int32)], buckets)
 
 
 def removed_bytes(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -296,9 +296,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id
     seeds = texts.select("doc_id", "text").mapInArrow(lambda x: _seeds(x, length, SEED, buckets), meeting.SCHEMA)
     shared = meeting.meet(seeds, _shared)
     # Both joins shuffle the same columns of the documents in the same way, so Spark shuffles them once.
-    suspects = texts.join(shared, "doc_id", "left").mapInArrow(lambda x: _suspects(x, length, SEED, buckets), "bucket int, docs array<long>, places array<long>, counts array<int>, texts binary")
-    repeats = suspects.where(F.size("docs") > 0).repartition(buckets, "bucket").mapInArrow(lambda x: _repeats(x, length, buckets), meeting.return_schema("long", "long"))
-    spans = meeting.gathered(repeats, starts="long", ends="long")
+    suspects = texts.join(shared, "doc_id", "left").mapInArrow(lambda x: _suspects(x, length, SEED, buckets), "bucket int, docs array<long>, places array<int>, counts array<int>, texts binary")
+    repeats = suspects.where(F.size("docs") > 0).repartition(buckets, "bucket").mapInArrow(lambda x: _repeats(x, length, buckets), meeting.return_schema("int", "int"))
+    spans = meeting.gathered(repeats, starts="int", ends="int")
     schema = StructType([f for f in texts.schema if f.name != "text"])
     for name, kind in (("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long"), ("kept_sha256", "string"), ("kept_text", "string")):
         schema.add(name, kind)
