@@ -136,5 +136,5 @@ def without_repeated_windows(docs: DataFrame, window: int = WINDOW, id_col: str
     hits = meeting.meet(texts.mapInArrow(lambda x: _probes(x, block, buckets), meeting.SCHEMA), _hits)
     # Both joins shuffle the documents in the same way, so Spark shuffles them once.
     near = texts.join(hits, "doc_id", "left").mapInArrow(lambda x: _windows(x, window, block, buckets), "bucket int, docs array<long>, counts array<int>, hashes array<long>, places array<int>")
-    repeats = near.where(F.size("docs") > 0).repartition(buckets, "bucket").mapInArrow(lambda x: _repeats(x, buckets), meeting.return_schema("int"))
+    repeats = near.where(F.size("docs") > 0).repartitionById(buckets, "bucket").mapInArrow(lambda x: _repeats(x, buckets), meeting.return_schema("int"))
     return texts.join(meeting.gathered(repeats, places="int"), "doc_id", "left").mapInArrow(lambda x: _kept(x, window), "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string")

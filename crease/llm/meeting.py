@@ -96,7 +96,7 @@ def gathered(parts: DataFrame, **columns: str) -> DataFrame:
             own = first[k : k + 10_001]
             yield pa.record_batch([pa.array(docs[own[:-1]]), *(lists(v[own[0] : own[-1]], own - own[0], pa.from_numpy_dtype(v.dtype)) for v in values)], ["doc_id", *columns])
 
-    spread = parts.where(F.size("docs") > 0).repartition(bucket_count(parts.sparkSession), "bucket")
+    spread = parts.where(F.size("docs") > 0).repartitionById(bucket_count(parts.sparkSession), "bucket")
     return spread.mapInArrow(run, ", ".join(["doc_id long", *(f"{name} array<{kind}>" for name, kind in columns.items())]))
 
 
@@ -124,5 +124,5 @@ def meet(dealt: DataFrame, chosen) -> DataFrame:
         keep = chosen(codes, docs)
         yield returned(docs[keep], [codes[keep].view(np.int32)], buckets)
 
-    spread = dealt.where(F.size("codes") > 0).repartition(buckets, "bucket")
+    spread = dealt.where(F.size("codes") > 0).repartitionById(buckets, "bucket")
     return gathered(spread.mapInArrow(run, return_schema("int")), codes="int")

@@ -21,7 +21,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 SCHEDULES = ((1.5, 0.5), (1.0, 1.0), (0.5, 1.5))
 
 MAX_SOURCES = 100_000
-_GROUP_ROWS = 20_000
+_GROUP_ROWS = 2_000
 
 
 def shares(sizes: Sequence[int], weights: Sequence[float], repeats: float) -> list[float]:

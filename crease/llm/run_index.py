@@ -229,8 +229,8 @@ def _repeats(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> It
     del spaced, index
     base = np.cumsum(counts[first]) - counts[first]
     found = []
-    for k in range(0, len(docs), 1 << 18):
-        own = slice(k, k + (1 << 18))
+    for k in range(0, len(docs), 1 << 16):
+        own = slice(k, k + (1 << 16))
         n = counts[own]
         piece = np.repeat(np.arange(len(n)), n)
         within = np.arange(len(piece)) - np.repeat(np.cumsum(n) - n, n)
@@ -297,7 +297,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id
     shared = meeting.meet(seeds, _shared)
     # Both joins shuffle the same columns of the documents in the same way, so Spark shuffles them once.
     suspects = texts.join(shared, "doc_id", "left").mapInArrow(lambda x: _suspects(x, length, SEED, buckets), "bucket int, docs array<long>, places array<int>, counts array<int>, texts binary")
-    repeats = suspects.where(F.size("docs") > 0).repartition(buckets, "bucket").mapInArrow(lambda x: _repeats(x, length, buckets), meeting.return_schema("int", "int"))
+    repeats = suspects.where(F.size("docs") > 0).repartitionById(buckets, "bucket").mapInArrow(lambda x: _repeats(x, length, buckets), meeting.return_schema("int", "int"))
     spans = meeting.gathered(repeats, starts="int", ends="int")
     schema = StructType([f for f in texts.schema if f.name != "text"])
     for name, kind in (("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long"), ("kept_sha256", "string"), ("kept_text", "string")):
