@@ -71,16 +71,15 @@ def learn(texts: list[str], langs: list[str], epochs: int = 40) -> LanguageModel
     families: dict[str, list[str]] = {}
     for lang, family in family_of.items():
         families.setdefault(family, []).append(lang)
-    data = [x.encode() for x in texts]
-    offsets = np.concatenate(([0], np.cumsum([len(x) for x in data]))).astype(np.int64)
-    codes = []
-    for k in range(len(data)):
-        own = np.frombuffer(data[k], np.uint8)
-        codes.append(np.concatenate([s for s, _ in _slots(own, np.array([0, len(own)]))]))
-    counted = [np.unique(c, return_counts=True) for c in codes]
-    rows = np.repeat(np.arange(len(data)), [len(u) for u, _ in counted])
-    slots = np.concatenate([u for u, _ in counted] or [np.zeros(0, np.uint32)]).astype(np.int64)
-    shares = np.concatenate([n / n.sum() for u, n in counted if len(u)] or [np.zeros(0)])
+    counted = []
+    for text in texts:
+        data = np.frombuffer(text.encode(), np.uint8)
+        slots, number = np.unique(np.concatenate([s for s, _ in _slots(data, np.array([0, len(data)]))]), return_counts=True)
+        counted.append((slots.astype(np.int32), (number / max(number.sum(), 1)).astype(np.float32)))
+    rows = np.repeat(np.arange(len(texts), dtype=np.int32), [len(s) for s, _ in counted])
+    slots = np.concatenate([s for s, _ in counted] or [np.zeros(0, np.int32)])
+    shares = np.concatenate([n for _, n in counted] or [np.zeros(0, np.float32)])
+    del counted
     langs_, families_ = np.array(langs, object), np.array([family_of[x] for x in langs], object)
     pairs, weights, biases = [], [], []
     for classes, names in [(families_, list(families)), *((langs_, members) for members in families.values())]:
@@ -128,7 +127,7 @@ def classify(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> tup
     return lang, score
 
 
-def predict_languages(docs: DataFrame, learn_from: DataFrame, per_class: int = 500, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+def predict_languages(docs: DataFrame, learn_from: DataFrame, per_class: int = 300, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """(doc_id, lang_pred, score): the language of every whole text of `docs`.
 
     The model is learned from at most `per_class` texts of each language in
