@@ -16,7 +16,7 @@ MICROS_PER_DAY = 86_400_000_000
 
 def _int_div(a: Column, b: Column) -> Column:
     """floor(a / b) for a >= 0 and b > 0, exact for long operands."""
-    return ((a - F.pmod(a, b)) / b).cast("long")
+    return F.call_function("div", a, b)
 
 
 def hundredths_ratio(num: Column, den: Column, scale: int = 1, places: int = 2) -> Column:

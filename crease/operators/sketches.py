@@ -112,9 +112,7 @@ def approx_top_run_scorers(raw: DataFrame, phi: float = 0.0005) -> DataFrame:
         F.sum(F.coalesce(F.col("runs_off_bat"), F.lit(0))).cast("long").alias("runs_estimate")
     )
     total = per.agg(F.sum("runs_estimate")).scalar()
-    return per.filter(
-        F.col("player_name").isNotNull() & (F.col("runs_estimate") > F.lit(phi) * total)
-    )
+    return per.filter(F.col("runs_estimate") > F.lit(phi) * total)
 
 
 # Reference SQL: the exact values the estimates approximate.  The distinct

@@ -78,6 +78,12 @@ WHERE match_id IS NOT NULL
   AND loaded_at = (SELECT max(loaded_at) FROM deliveries AS m WHERE m.match_id = d.match_id)
 """
 
+
+def over_current_matches(sql: str) -> str:
+    """Reference SQL over deliveries, restated over the current version of each match."""
+    return f"WITH deliveries AS ({CURRENT_MATCH_VERSIONS_SQL}) SELECT * FROM ({sql}) AS current"
+
+
 REISSUED_MATCH_CHANGES_SQL = f"""
 WITH d AS (SELECT DISTINCT {_ALL_RAW} FROM deliveries WHERE match_id IS NOT NULL),
 l AS (

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from crease.operators import deliveries as D
 from crease.operators import matches as M
 from crease.operators import models as ML
+from crease.operators import officials as OF
 from crease.operators import players as PL
 from crease.operators import playoffs as PO
 from crease.operators import pressure as P
@@ -53,6 +54,23 @@ def dim(spark: SparkSession, folder: str) -> DataFrame:
     return M.build_match_dimension(raw_deliveries(spark, folder))
 
 
+def current_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivery fact over the current version of each match, so no match counts twice."""
+    return D.build_delivery_fact(VE.current_match_versions(raw_deliveries(spark, folder)))
+
+
+def current_dim(spark: SparkSession, folder: str) -> DataFrame:
+    return M.build_match_dimension(VE.current_match_versions(raw_deliveries(spark, folder)))
+
+
+def match_info(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(folder, "match_info.parquet"))
+
+
+def fielding(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(folder, "fielding.parquet"))
+
+
 # Star tables and match results.
 def build_delivery_fact(spark: SparkSession, folder: str) -> DataFrame:
     return fact(spark, folder)
@@ -234,7 +252,7 @@ def over_progression(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fall_of_wickets(spark: SparkSession, folder: str) -> DataFrame:
-    return S.fall_of_wickets(fact(spark, folder))
+    return S.fall_of_wickets(current_fact(spark, folder))
 
 
 def chase_required_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,11 +286,11 @@ def partnerships(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batting_position_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return PL.batting_position_profile(fact(spark, folder))
+    return PL.batting_position_profile(current_fact(spark, folder))
 
 
 def bowler_spells(spark: SparkSession, folder: str) -> DataFrame:
-    return PL.bowler_spells(fact(spark, folder))
+    return PL.bowler_spells(current_fact(spark, folder))
 
 
 def top_individual_innings(spark: SparkSession, folder: str) -> DataFrame:
@@ -426,7 +444,7 @@ def chase_win_probability(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_innings_projection(spark: SparkSession, folder: str) -> DataFrame:
-    return ML.first_innings_projection(fact(spark, folder), dim(spark, folder))
+    return ML.first_innings_projection(current_fact(spark, folder), current_dim(spark, folder))
 
 
 def chase_model_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -436,4 +454,38 @@ def chase_model_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def projection_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out error of the first-innings projection beside doubling the ten-over score."""
-    return ML.projection_quality(ML.first_innings_projection(fact(spark, folder), dim(spark, folder)))
+    return ML.projection_quality(ML.first_innings_projection(current_fact(spark, folder), current_dim(spark, folder)))
+
+
+def bowler_phase_workload(spark: SparkSession, folder: str) -> DataFrame:
+    return PL.bowler_phase_workload(current_fact(spark, folder))
+
+
+def merge_delivery_fact(
+    spark: SparkSession, folder: str, database: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Merges the feed into stored tables in `batches` slices of loads; returns the delivery fact."""
+    return UP.merge_delivery_fact(
+        spark, raw_deliveries(spark, folder), match_removals(spark, folder), database, batches
+    )
+
+
+# Officials' records and fielding.
+def enrich_match_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    return OF.enrich_match_dimension(current_dim(spark, folder), match_info(spark, folder))
+
+
+def toss_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return OF.toss_impact(enrich_match_dimension(spark, folder))
+
+
+def reconcile_results(spark: SparkSession, folder: str) -> DataFrame:
+    return OF.reconcile_results(current_dim(spark, folder), match_info(spark, folder))
+
+
+def award_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    return OF.award_leaders(current_dim(spark, folder), current_fact(spark, folder), match_info(spark, folder))
+
+
+def fielding_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return OF.fielding_summary(current_dim(spark, folder), fielding(spark, folder))
