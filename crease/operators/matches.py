@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from crease.functions import innings_runs
 from crease.operators.deliveries import KEPT_DELIVERIES_SQL, keep_seasons
 from crease.schemas import DEFAULT_SEASONS, DIM_COLUMNS, PLAYOFF_STAGES_FROM_LAST
+from crease.session import shared_dir
 
 SUPER_OVER_TIE = "Tie (Super Over Tied)"
 
@@ -240,8 +241,14 @@ def with_playoff_stage(matches: DataFrame, stages_from_last: Iterable[str] = PLA
 
 
 def build_match_dimension(raw: DataFrame, seasons: Iterable[str] = DEFAULT_SEASONS) -> DataFrame:
-    """The match dimension of the chosen seasons, in its 16 declared columns."""
-    summary = match_summary(keep_seasons(raw, seasons))
+    """The match dimension of the chosen seasons, in its 16 declared columns.
+
+    The deliveries are read once, when this is called: their match rows, under
+    a hundredth of the feed, are checkpointed to the folder that all executors
+    share, and playoff stages and every later report start from there.
+    """
+    shared_dir(raw.sparkSession)
+    summary = match_summary(keep_seasons(raw, seasons)).checkpoint()
     return with_playoff_stage(with_match_result(summary)).select(*DIM_COLUMNS)
 
 

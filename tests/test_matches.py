@@ -97,3 +97,10 @@ def test_last_four_matches_of_a_season_are_playoffs(spark):
     assert stages[102] == "League" and stages[100] == "League"
     assert all(stages[300 + i] == "League" for i in range(3))
     assert dim.filter(F.col("match_stage") != "League").count() == 4
+
+
+def test_the_dimension_reads_the_deliveries_once(spark, tmp_path):
+    path = str(tmp_path / "deliveries")
+    frame(spark, innings_rows(1, 1, "Alpha", "Beta", 12)).write.parquet(path)
+    plan = build_match_dimension(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
+    assert path not in plan and "Scan ExistingRDD" in plan
