@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from functools import reduce
 from operator import or_
 
@@ -80,8 +79,7 @@ def train(epochs: int = 400, rate: float = 0.5, shrink: float = 0.002) -> tuple[
     """
     samples = [(_ngrams(re.findall(_WORD, t.lower())), family) for family, texts in TEMPLATES.items() for t in texts]
     samples += [(_ngrams(re.findall(_WORD, t.lower())), UNKNOWN) for t in LOOKALIKES]
-    counts = Counter(g for grams, _ in samples for g in grams)
-    samples = [(sorted(g for g in grams if any(s in g for s in STEMS) and counts[g]), y) for grams, y in samples]
+    samples = [(sorted(g for g in grams if any(s in g for s in STEMS)), y) for grams, y in samples]
     weights = {y: dict.fromkeys(["", *sorted({g for grams, _ in samples for g in grams})], 0.0) for y in [*TEMPLATES, UNKNOWN]}
     weights[UNKNOWN][""] = 1.0
 

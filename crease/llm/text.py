@@ -111,11 +111,3 @@ def byte_codes(data: np.ndarray) -> np.ndarray:
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return run_hashes(byte_codes(data), starts, ends)
-
-
-def covered(starts: np.ndarray, length: int, n: int) -> np.ndarray:
-    """Marks the n positions that lie in a window of `length` beginning at one of `starts`."""
-    step = np.zeros(n + length + 1, np.int32)
-    np.add.at(step, starts, 1)
-    np.add.at(step, starts + length, -1)
-    return np.cumsum(step[:n]) > 0
