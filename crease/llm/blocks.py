@@ -75,7 +75,7 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int, block: int, buckets
         yield pa.record_batch(
             [
                 pa.array(np.arange(buckets), pa.int32()),
-                meeting.lists(texts.column("doc_id").to_numpy()[row[order][first]], per_bucket, pa.int64()),
+                meeting.lists(texts.column("doc_id").fill_null(0).to_numpy()[row[order][first]], per_bucket, pa.int64()),
                 meeting.lists(np.diff(np.append(first, len(order))), per_bucket, pa.int32()),
                 meeting.lists(hashes[order].view(np.int64), starts, pa.int64()),
                 meeting.lists((at - rows[row])[order], starts, pa.int32()),
@@ -128,12 +128,13 @@ def without_repeated_windows(docs: DataFrame, window: int = WINDOW, id_col: str
     left, joined by one space).  Words are split at ASCII white space and
     compared as they are; a null text has none.  All copies of a window go, the first
     too.  Rows that repeat an id count as places of their own, and each loses
-    what any of them would.
+    what any of them would; a row without an id stays whole and takes nothing
+    from others.
     """
     block = (window + 1) // 2
     buckets = meeting.bucket_count(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    hits = meeting.meet(texts.mapInArrow(lambda x: _probes(x, block, buckets), meeting.SCHEMA), _hits)
+    hits = meeting.meet(texts.where("doc_id IS NOT NULL").mapInArrow(lambda x: _probes(x, block, buckets), meeting.SCHEMA), _hits)
     # Both joins shuffle the documents in the same way, so Spark shuffles them once.
     near = texts.join(hits, "doc_id", "left").mapInArrow(lambda x: _windows(x, window, block, buckets), "bucket int, docs array<long>, counts array<int>, hashes array<long>, places array<int>")
     repeats = near.where(F.size("docs") > 0).repartitionById(buckets, "bucket").mapInArrow(lambda x: _repeats(x, buckets), meeting.return_schema("int"))

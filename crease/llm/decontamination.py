@@ -114,9 +114,22 @@ def occurrences(words: np.ndarray, windows: Windows, depth: int) -> tuple[np.nda
     return np.repeat(able, count), order[at]
 
 
-def _search(batches: Iterator[pa.RecordBatch], shared, window: int) -> Iterator[pa.RecordBatch]:
-    windows: Windows = shared.value
-    for rows, data, offsets in pieces(batches, "text", _SHARD_BYTES):
+class Hits(NamedTuple):
+    """Matches in a piece of text: `words` and `places` hold where each row begins among its words and in `hit`.
+
+    `hit` lists the positions, within their rows, of all words in a match, and
+    `found` and `rows` the window and the row of each match.
+    """
+
+    words: np.ndarray
+    places: np.ndarray
+    hit: np.ndarray
+    found: np.ndarray
+    rows: np.ndarray
+
+
+def _hits(batches: Iterator[pa.RecordBatch], text_col: str, windows: Windows, window: int) -> Iterator[tuple[pa.RecordBatch, Hits]]:
+    for rows, data, offsets in pieces(batches, text_col, _SHARD_BYTES):
         words, first = _words(data, offsets)
         found, at = occurrences(words, windows, window)
         lengths = windows.lengths[found]
@@ -128,15 +141,20 @@ def _search(batches: Iterator[pa.RecordBatch], shared, window: int) -> Iterator[
         np.add.at(step, at + lengths, -1)
         hit = np.flatnonzero(np.cumsum(step)[:-1] > 0)
         hit_rows = np.searchsorted(hit, first)
-        hit = hit - np.repeat(first[:-1], np.diff(hit_rows))
-        pairs = np.unique(row * len(windows.names) + windows.items[found])
+        yield rows, Hits(first, hit_rows, hit - np.repeat(first[:-1], np.diff(hit_rows)), found, row)
+
+
+def _search(batches: Iterator[pa.RecordBatch], shared, window: int) -> Iterator[pa.RecordBatch]:
+    windows: Windows = shared.value
+    for rows, hits in _hits(batches, "text", windows, window):
+        pairs = np.unique(hits.rows * len(windows.names) + windows.items[hits.found])
         item_rows = np.searchsorted(pairs, np.arange(rows.num_rows + 1) * len(windows.names))
         names = [windows.names[k] for k in (pairs % max(len(windows.names), 1)).tolist()]
         yield pa.record_batch(
             [
                 rows.column("doc_id"),
-                pa.array(np.diff(first)),
-                pa.ListArray.from_arrays(pa.array(hit_rows, pa.int32()), pa.array(hit, pa.int64())),
+                pa.array(np.diff(hits.words)),
+                pa.ListArray.from_arrays(pa.array(hits.places, pa.int32()), pa.array(hits.hit, pa.int64())),
                 pa.ListArray.from_arrays(pa.array(item_rows, pa.int32()), pa.array(names, pa.string())),
             ],
             ["doc_id", "n_words", "hit", "items"],
@@ -189,7 +207,18 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     )
 
 
-def uncontaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_col: str = "doc_id") -> DataFrame:
-    """The rows of `docs` without any benchmark passage, with all their columns."""
-    clean = benchmark_hits(docs, benchmark, window, id_col=id_col).where(F.size("hit") == 0)
-    return docs.join(clean.select(F.col("doc_id").alias(id_col)).distinct(), id_col, "left_semi")
+def _clean(batches: Iterator[pa.RecordBatch], shared, window: int, text_col: str) -> Iterator[pa.RecordBatch]:
+    for rows, hits in _hits(batches, text_col, shared.value, window):
+        yield rows.filter(pa.array(np.diff(hits.places) == 0))
+
+
+def uncontaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The rows of `docs` without any benchmark passage, with all their columns.
+
+    Passages are those of `benchmark_hits`.  Each row is judged by itself,
+    whatever its id, and dropped where it stands, without a shuffle.
+    """
+    context = docs.sparkSession.sparkContext
+    for block in _blocks(benchmark, item_col, item_text_col, block_bytes):
+        docs = docs.mapInArrow(partial(_clean, shared=context.broadcast(windows_of(block, window)), window=window, text_col=text_col), docs.schema)
+    return docs

@@ -13,7 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.llm.ngrams import byte_ngrams, labelled_sample, row_sums
@@ -127,36 +127,56 @@ def classify(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> tup
     return lang, score
 
 
+def _learned(learn_from: DataFrame, per_class: int, id_col: str, text_col: str, lang_col: str) -> LanguageModel:
+    taught = labelled_sample(learn_from.where(F.col(text_col).isNotNull()).select(F.col(id_col), F.col(text_col), F.col(lang_col).alias("_lang")), "_lang", per_class, id_col).select(text_col, "_lang").toPandas()
+    return learn(taught[text_col].tolist(), taught["_lang"].tolist())
+
+
+def _predicted(model: LanguageModel, batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """(rows, language, score) for pieces of the batches, whose last column tells which texts have letters."""
+    for rows, data, offsets in pieces(batches, text_col, PIECE_BYTES // 4):
+        if model.families:
+            lang, score = classify(model, data, offsets)
+        else:
+            lang, score = np.full(rows.num_rows, UNKNOWN, object), np.zeros(rows.num_rows)
+        blank = ~rows.column(rows.num_columns - 1).to_numpy(zero_copy_only=False).astype(bool)
+        lang[blank], score[blank] = UNKNOWN, 0.0
+        yield rows, lang, score
+
+
+def _has_letters(text: Column) -> Column:
+    return F.coalesce(text.cast("string").rlike(r"\p{L}"), F.lit(False))
+
+
 def predict_languages(docs: DataFrame, learn_from: DataFrame, per_class: int = 300, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """(doc_id, lang_pred, score): the language of every whole text of `docs`.
 
     The model is learned from at most `per_class` texts of each language in
     `learn_from`; rows there with a null text or language teach nothing.  A
     text that is null or has no letter is `und` with score 0, and so is every
-    text if there is nothing to learn from.
+    text if there is nothing to learn from.  Each row is judged by itself,
+    whatever its id.
     """
-    taught = labelled_sample(learn_from.where(F.col(text_col).isNotNull()).select(F.col(id_col), F.col(text_col), F.col(lang_col).alias("_lang")), "_lang", per_class, id_col).select(text_col, "_lang").toPandas()
-    model = learn(taught[text_col].tolist(), taught["_lang"].tolist())
-    del taught
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(_learned(learn_from, per_class, id_col, text_col, lang_col))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for rows, data, offsets in pieces(batches, "text", PIECE_BYTES // 4):
-            if model.families:
-                lang, score = classify(model, data, offsets)
-            else:
-                lang, score = np.full(rows.num_rows, UNKNOWN, object), np.zeros(rows.num_rows)
-            blank = ~rows.column("letters").to_numpy(zero_copy_only=False).astype(bool)
-            lang[blank], score[blank] = UNKNOWN, 0.0
+        for rows, lang, score in _predicted(shared.value, batches, "text"):
             yield pa.record_batch([rows.column("doc_id"), pa.array(lang, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
 
-    text = F.col(text_col).cast("string")
-    letters = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
-    return docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), letters.alias("letters")).mapInArrow(run, f"doc_id {docs.schema[id_col].dataType.simpleString()}, lang_pred string, score double")
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"), _has_letters(F.col(text_col)))
+    return texts.mapInArrow(run, f"doc_id {docs.schema[id_col].dataType.simpleString()}, lang_pred string, score double")
+
+
+def known_language_only(docs: DataFrame, learn_from: DataFrame, per_class: int = 300, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The rows of `docs` in which a language is recognised, with all their columns.
 
+    Rows are predicted as by `predict_languages` and dropped where they stand,
+    without a shuffle.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(_learned(learn_from, per_class, id_col, text_col, lang_col))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, lang, _ in _predicted(shared.value, batches, text_col):
+            yield rows.select(range(rows.num_columns - 1)).filter(pa.array(lang != UNKNOWN))
 
-def known_language_only(docs: DataFrame, learn_from: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of `docs` in which a language is recognised, with all their columns."""
-    found = predict_languages(docs, learn_from, id_col=id_col).where(F.col("lang_pred") != UNKNOWN)
-    return docs.join(found.select(F.col("doc_id").alias(id_col)).distinct(), id_col, "left_semi")
+    return docs.select("*", _has_letters(F.col(text_col))).mapInArrow(run, docs.schema)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.llm.storage import stored
+from crease.llm.storage import repeats, stored
 
 WEIGHTS = (5.0, 2.0, 1.0)
 
@@ -52,15 +52,15 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, schedules: Sequence
     """What the mix takes of each document and when: one row per row of `docs`.
 
     Columns: doc_id, size (words), source_size, target (of its source), taken
-    (words, repeats counted) and positions (the training times in [0, 1) at
-    which its copies begin, empty if it is left out).  A null text has size 0.
+    (words, repeats counted), positions (the training times in [0, 1) at which
+    its copies begin, empty if it is left out) and row_hash (of text and source).  A null text has size 0.
     Sources are ranked by name, null last, and take `weights` and `schedules`
     in turn.  The last document of a source may be taken in part.  There may be
     at most 100,000 sources.
     """
     spark = docs.sparkSession
     words = F.coalesce(F.regexp_count(F.col(text_col).cast("string"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    sized = stored(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"), words.alias("size"), F.xxhash64(id_col, F.lit(17)).alias("draw")))
+    sized = stored(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"), words.alias("size"), F.xxhash64(id_col, F.lit(17)).alias("draw"), F.xxhash64(text_col, source_col).alias("row_hash")))
     totals = sized.groupBy("source").agg(F.sum("size"), F.count("*")).limit(MAX_SOURCES + 1).collect()
     if len(totals) > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources")
@@ -73,7 +73,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, schedules: Sequence
     parts = placed.groupBy("source_no", "part").agg(F.sum("size").alias("own"))
     earlier = Window.partitionBy("source_no").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("source_no", "part", F.coalesce(F.sum("own").over(earlier), F.lit(0)).alias("earlier"))
-    within = Window.partitionBy("source_no", "part").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source_no", "part").orderBy("draw", "doc_id", "size", "row_hash").rowsBetween(Window.unboundedPreceding, -1)
     laid = placed.join(parts, ["source_no", "part"]).withColumn("before", F.col("earlier") + F.coalesce(F.sum("size").over(within), F.lit(0)))
     rounds = F.when(F.col("source_size") > 0, F.floor(F.col("goal") / F.greatest("source_size", F.lit(1)))).otherwise(0)
     laid = laid.withColumn("rounds", rounds).withColumn("part_taken", F.greatest(F.lit(0), F.least("size", F.col("goal") - F.col("rounds") * F.col("source_size") - F.col("before"))))
@@ -82,7 +82,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, schedules: Sequence
         F.when((F.col("size") > 0) & (copies > 0), F.sequence(F.lit(0).cast("long"), copies - 1)).otherwise(F.array().cast("array<bigint>")),
         lambda k: _moment((k * F.col("source_size") + F.col("before")) / F.col("goal"), F.col("start"), F.col("end")),
     )
-    return laid.select("doc_id", "size", "source_size", "target", (F.col("rounds") * F.col("size") + F.col("part_taken")).cast("long").alias("taken"), begins.alias("positions"))
+    return laid.select("doc_id", "size", "source_size", "target", (F.col("rounds") * F.col("size") + F.col("part_taken")).cast("long").alias("taken"), begins.alias("positions"), "row_hash")
 
 
 def by_position(mixed: DataFrame) -> DataFrame:
@@ -90,7 +90,16 @@ def by_position(mixed: DataFrame) -> DataFrame:
     return mixed.withColumn("position", F.try_element_at("positions", F.lit(1))).orderBy(F.col("position").asc_nulls_last(), "doc_id")
 
 
-def training_set(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents in training order: a row with all their columns and a position for each copy."""
-    copies = mix(docs, id_col=id_col, **options).select(F.col("doc_id").alias(id_col), F.explode("positions").alias("position"))
-    return docs.drop("position").join(copies, id_col).orderBy("position")
+def training_set(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
+    """The documents in training order: a row with all their columns and a position for each copy.
+
+    A column of `docs` named position gives way to the new one.  Rows that
+    repeat id, text and source are each trained on; all show the columns of one.
+    """
+    mixed = stored(mix(docs, id_col=id_col, text_col=text_col, source_col=source_col, **options))
+    copies = mixed.select(F.col("doc_id").alias("_copied_id"), F.col("row_hash").alias("_copied_hash"), F.explode("positions").alias("position"))
+    docs = docs.drop("position")
+    if repeats(mixed, "doc_id", "row_hash"):
+        docs = docs.dropDuplicates([id_col, text_col, source_col])
+    same = F.col(id_col).eqNullSafe(F.col("_copied_id")) & (F.xxhash64(text_col, source_col) == F.col("_copied_hash"))
+    return docs.join(copies, same).drop("_copied_id", "_copied_hash").orderBy("position")

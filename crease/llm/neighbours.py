@@ -77,12 +77,13 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 def build_graph(ids: np.ndarray, vectors: np.ndarray, keep: int) -> dict[str, np.ndarray]:
     """The graph over the distinct vectors, each with its `keep` smallest ids."""
-    order = np.argsort(ids, kind="stable")
-    ids, vectors = ids[order], vectors[order]
     distinct, kind = np.unique(vectors, axis=0, return_inverse=True)
-    order = np.argsort(kind.ravel(), kind="stable")
-    first = np.searchsorted(kind.ravel()[order], np.arange(len(distinct) + 1))
-    kept = np.concatenate([order[a : min(a + keep, b)] for a, b in zip(first[:-1], first[1:])])
+    order = np.lexsort((ids, kind.ravel()))
+    ids, kind = ids[order], kind.ravel()[order]
+    once = np.concatenate(([True], (ids[1:] != ids[:-1]) | (kind[1:] != kind[:-1])))
+    ids, kind = ids[once], kind[once]
+    first = np.searchsorted(kind, np.arange(len(distinct) + 1))
+    kept = np.concatenate([np.arange(a, min(a + keep, b)) for a, b in zip(first[:-1], first[1:])])
     counts = np.minimum(np.diff(first), keep)
     unit = _unit(distinct)
     draw = np.random.default_rng(len(distinct)).random(len(distinct))
@@ -166,9 +167,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, beam: int = BEAM
     Ties go to the smaller id.  Vectors that are null or zero or hold a null, NaN or
     infinite component take no part, on either side.  Vectors of different
     length are never compared.  A query with fewer candidates gets them all.
+    Rows without an id take no part; those that repeat an id and its vector
+    count once.  An id with several vectors is as near as the nearest of them.
     """
-    read = lambda df: df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("v")).where(usable(F.col("v"))).withColumn("size", F.size("v"))
-    items, asked = read(vectors), read(queries)
+    read = lambda df: df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("v")).where(F.col("id").isNotNull() & usable(F.col("v"))).withColumn("size", F.size("v"))
+    items, asked = read(vectors), read(queries).distinct()
     counts = {r[0]: r[1] for r in items.groupBy("size").count().orderBy(F.desc("count")).limit(10_000).collect()}
     shards = lambda n: max(-(-n // shard_rows), 1)
     number = F.create_map(*[F.lit(x) for size, n in counts.items() for x in (size, shards(n))]) if counts else F.lit(None).cast("map<int,int>")
@@ -195,5 +198,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, beam: int = BEAM
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*out)))))
 
     found = visits.join(graphs, ["size", "shard"]).groupBy("size", "shard", "block").applyInArrow(answer, "query_id long, vec_id long, score double")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

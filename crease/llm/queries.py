@@ -33,7 +33,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document the training mix takes, in training order."""
-    return mixture.by_position(mixture.mix(table(spark, folder, "documents")))
+    return mixture.by_position(mixture.mix(table(spark, folder, "documents")).drop("row_hash"))
 
 
 def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:

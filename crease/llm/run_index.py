@@ -112,7 +112,7 @@ def _suspects(batches: Iterator[pa.RecordBatch], length: int, seed: int, buckets
         yield pa.record_batch(
             [
                 pa.array(np.arange(buckets), pa.int32()),
-                meeting.lists(rows.column("doc_id").to_numpy()[row], starts, pa.int64()),
+                meeting.lists(rows.column("doc_id").fill_null(0).to_numpy()[row], starts, pa.int64()),
                 meeting.lists(first - offsets[row], starts, pa.int32()),
                 meeting.lists(counts, starts, pa.int32()),
                 texts.cast(pa.binary()),
@@ -286,14 +286,15 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id
     remaining bytes) and kept_text (the same as text; a character cut in two is
     dropped).  Texts count as UTF-8, null as empty, and strings are judged on
     the input.  Ids are whole numbers; rows that repeat an id count as one
-    document and lose what any of them would.  `length` is 32 or more.
+    document and lose what any of them would; a row without an id stays whole
+    and takes nothing from others.  `length` is 32 or more.
     """
     if length < 32:
         raise ValueError("length must be 32 or more")
     buckets = meeting.bucket_count(docs.sparkSession)
     carried = [F.struct(*carry).alias("carried")] if carry else []
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"), *carried)
-    seeds = texts.select("doc_id", "text").mapInArrow(lambda x: _seeds(x, length, SEED, buckets), meeting.SCHEMA)
+    seeds = texts.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(lambda x: _seeds(x, length, SEED, buckets), meeting.SCHEMA)
     shared = meeting.meet(seeds, _shared)
     # Both joins shuffle the same columns of the documents in the same way, so Spark shuffles them once.
     suspects = texts.join(shared, "doc_id", "left").mapInArrow(lambda x: _suspects(x, length, SEED, buckets), "bucket int, docs array<long>, places array<int>, counts array<int>, texts binary")

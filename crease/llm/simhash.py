@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.llm.components import connected_components
-from crease.llm.storage import stored
+from crease.llm.storage import repeats, stored
 
 BITS = 64
 SEED = 42
@@ -49,14 +49,15 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, fp): one row per row of `docs`, the fingerprint as a signed long."""
+    """(doc_id, text_hash, fp): one row per row of `docs`, the fingerprint as a signed long."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fingerprint(x.as_buffer().to_pybytes() if x.is_valid else b"", shingle) for x in batch.column(1).cast(pa.large_binary())]
-            yield pa.record_batch([batch.column(0), pa.array(np.array(found, np.uint64).view(np.int64))], ["doc_id", "fp"])
+            found = [fingerprint(x.as_buffer().to_pybytes() if x.is_valid else b"", shingle) for x in batch.column(2).cast(pa.large_binary())]
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(np.array(found, np.uint64).view(np.int64))], ["doc_id", "text_hash", "fp"])
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).mapInArrow(run, "doc_id long, fp long")
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).cast("string").alias("text"))
+    return texts.mapInArrow(run, "doc_id long, text_hash long, fp long")
 
 
 def _lookups(distance: int, segments: int) -> list[tuple[int, int, int, list[int]]]:
@@ -144,12 +145,14 @@ def _link(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.Recor
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, segments: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, fp, component_id): every row of `docs` with the group of near copies it belongs to.
+    """(doc_id, text_hash, fp, component_id, root): every row of `docs` with the group of near copies it belongs to.
 
     Two texts are linked if their fingerprints differ in at most `distance`
-    bits; a group is everything that links connect, named by its smallest id.
+    bits; a group is everything that links connect, named by its smallest id,
+    and by one of its fingerprints as `root`.
     A null or empty text has fingerprint 0 and is linked like any other.  Rows
-    that repeat an id each get a row.  About as many fingerprints as 2 to the
+    that repeat an id each get a row; a group without any id has a null name.
+    About as many fingerprints as 2 to the
     power of 64 / `segments` keep lookups cheap; any number of segments gives
     the same result.
     """
@@ -160,11 +163,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, segmen
     roots = connected_components(links).toDF("fp", "root")
     grouped = fps.join(roots, "fp", "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
     names = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = grouped.join(names, "root").select("fp", "component_id")
-    return marked.join(named, "fp").select("doc_id", "fp", "component_id")
+    named = grouped.join(names, "root").select("fp", "component_id", "root")
+    return marked.join(named, "fp").select("doc_id", "text_hash", "fp", "component_id", "root")
 
 
 def one_of_each(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of `docs` whose id names their group of near copies, with all their columns."""
-    kept = near_duplicates(docs, shingle, distance, id_col=id_col, text_col=text_col).where("doc_id = component_id")
-    return docs.join(kept.select(F.col("doc_id").alias(id_col)).distinct(), id_col, "left_semi")
+    """One row of each group of near copies, with all its columns: the one with the smallest id.
+
+    A row without an id stays only if its whole group has none.  Of rows that
+    repeat both id and text any one stays.
+    """
+    grouped = stored(near_duplicates(docs, shingle, distance, id_col=id_col, text_col=text_col))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first")
+    kept = grouped.groupBy("root").agg(first).select(F.col("first.doc_id").alias("_kept_id"), F.col("first.text_hash").alias("_kept_hash"))
+    found = docs.join(kept, F.col(id_col).cast("long").eqNullSafe(F.col("_kept_id")) & (F.xxhash64(text_col) == F.col("_kept_hash")), "left_semi")
+    return found.dropDuplicates([id_col, text_col]) if repeats(grouped, "doc_id", "text_hash") else found

@@ -19,3 +19,8 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{shared_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def repeats(df: DataFrame, *columns: str) -> bool:
+    """Whether any two rows agree in all of `columns`."""
+    return not df.groupBy(*columns).count().where("count > 1").isEmpty()
