@@ -274,17 +274,14 @@ def fold_name(names: pd.Series) -> pd.Series:
 def name_variants(raw: DataFrame) -> DataFrame:
     """Team and ground names that differ only in case or white space.
 
-    Deliveries are first reduced to distinct (batting, bowling) team pairs
-    and distinct grounds with row counts; only the distinct names go
-    through the folding function.  A row whose two teams fold alike counts
-    once for that name.
+    Deliveries are read once and reduced to row counts per pair of teams and
+    ground, which are checkpointed; only the distinct names go through the
+    folding function.  A row whose two teams fold alike counts once for that
+    name.
     """
-    pairs = raw.groupBy("batting_team", "bowling_team").agg(F.count(F.lit(1)).alias("_rows"))
-    venues = (
-        raw.filter(F.col("venue").isNotNull())
-        .groupBy("venue")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-    )
+    counts = raw.groupBy("batting_team", "bowling_team", "venue").agg(F.count(F.lit(1)).alias("_rows")).checkpoint()
+    pairs = counts.groupBy("batting_team", "bowling_team").agg(F.sum("_rows").alias("_rows"))
+    venues = counts.filter(F.col("venue").isNotNull()).groupBy("venue").agg(F.sum("_rows").alias("_rows"))
     names = (
         pairs.select(F.explode(F.array("batting_team", "bowling_team")).alias("name"))
         .unionByName(venues.select(F.col("venue").alias("name")))

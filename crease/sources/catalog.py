@@ -46,18 +46,16 @@ def dimension_order(dim: DataFrame) -> DataFrame:
 def replace_table(spark: SparkSession, df: DataFrame, table: str, **write_options) -> None:
     """Writes df as `table`, replacing any earlier version.
 
-    An unpartitioned table is written under a staging name and renamed once
-    the write is done, so a failed run leaves the old table in place.  A
-    partitioned table is written in place after dropping the old one,
-    because the catalog keeps partition locations that a rename would not
-    move.  `write_options` may hold partition_by, bucket_by (n, column),
-    sort_by and Parquet options.
+    The table is written under a staging name and renamed once the write is
+    done, so a failed run leaves the old table in place.  The partitions of a
+    partitioned table are then registered where the rename moved them.
+    `write_options` may hold partition_by, bucket_by (n, column), sort_by and
+    Parquet options.
     """
     db, name = table.split(".", 1)
-    partitioned = bool(write_options.get("partition_by"))
-    target = table if partitioned else f"{db}.`_{name}_{uuid.uuid4().hex[:12]}`"
+    target = f"{db}.`_{name}_{uuid.uuid4().hex[:12]}`"
     writer = df.write.format("parquet").mode("errorifexists")
-    if partitioned:
+    if write_options.get("partition_by"):
         writer = writer.partitionBy(*write_options["partition_by"])
     if write_options.get("bucket_by"):
         n, col = write_options["bucket_by"]
@@ -66,13 +64,11 @@ def replace_table(spark: SparkSession, df: DataFrame, table: str, **write_option
             writer = writer.sortBy(*write_options["sort_by"])
     for k, v in write_options.get("options", {}).items():
         writer = writer.option(k, v)
-    if partitioned:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        writer.saveAsTable(target)
-        return
     writer.saveAsTable(target)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(f"ALTER TABLE {target} RENAME TO {table}")
+    if write_options.get("partition_by"):
+        spark.sql(f"MSCK REPAIR TABLE {table}")
 
 
 def _row_counts(spark: SparkSession, database: str, tables: Iterable[str]) -> DataFrame:
