@@ -1,9 +1,10 @@
-"""Finds licence notices in documents, paragraph by paragraph.
+"""Finds licence notices in documents, line by line.
 
 A logistic regression over sparse word n-grams, trained here on sample notices
-and on look-alikes that are none, names the licence family of a paragraph.
-The paragraph must then share enough words with a template of that family;
-else its licence is unknown.
+and on look-alikes that are none, names the licence family of a line.  The line
+must then share enough words with a template of that family; else it is read
+together with the lines its notice is wrapped over, and if that does not settle
+it either, its licence is unknown.
 """
 
 from __future__ import annotations
@@ -18,37 +19,79 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
 
-#: Typical notices of each licence family.
+#: Typical notices, titles, SPDX tags and short forms of each licence family.
 TEMPLATES = {
     "apache": [
         "Licensed under the Apache License, Version 2.0",
         "You may not use this file except in compliance with the Apache License",
         "Released under the terms of the Apache License 2.0",
+        "Apache License",
+        "Apache Software License",
+        "SPDX-License-Identifier: Apache-2.0",
+        "License: Apache-2.0",
+        "Licensed under Apache 2.0",
     ],
     "mit": [
         "Released under the MIT License",
         "This project is licensed under the MIT license",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+        "MIT License",
+        "SPDX-License-Identifier: MIT",
+        "License: MIT",
+        "MIT licensed",
+        "Licensed under MIT",
     ],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3",
         "You can redistribute it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "Released under the GPL license",
+        "GNU General Public License",
+        "GNU Lesser General Public License",
+        "GNU Affero General Public License",
+        "General Public License version 2",
+        "SPDX-License-Identifier: GPL-3.0-or-later",
+        "SPDX-License-Identifier: LGPL-2.1-only",
+        "SPDX-License-Identifier: AGPL-3.0-only",
+        "License: GPL",
+        "License: GPLv3",
+        "License: GPLv2",
+        "License: LGPL",
+        "License: AGPL",
+        "GNU GPL",
+        "Licensed under GPL",
+        "Licensed under GPLv3",
+        "Licensed under GPLv2",
     ],
     "bsd": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
         "Use of this source code is governed by a BSD license",
         "Licensed under the BSD license",
+        "BSD License",
+        "BSD 3-Clause License",
+        "BSD 2-Clause License",
+        "BSD-style license",
+        "SPDX-License-Identifier: BSD-3-Clause",
+        "License: BSD",
+        "Licensed under BSD",
     ],
     "creative_commons": [
         "Licensed under CC BY-NC 4.0",
         "This work is licensed under a Creative Commons Attribution license",
         "Released under CC BY-SA 4.0 license",
+        "Creative Commons Attribution 4.0 International",
+        "Creative Commons License",
+        "SPDX-License-Identifier: CC-BY-4.0",
+        "SPDX-License-Identifier: CC0-1.0",
+        "License: CC BY",
+        "License: CC0",
+        "CC BY 4.0",
+        "CC BY-SA",
+        "CC0 1.0 Universal",
     ],
-    "proprietary": ["All rights reserved", "Copyright. All rights reserved", "Copyright by the author, all rights reserved worldwide"],
+    "proprietary": ["All rights reserved", "Copyright. All rights reserved", "Copyright by the author, all rights reserved worldwide", "Proprietary license", "License: Proprietary"],
 }
 
-#: Sentences with the words of a notice that license nothing.
+#: Sentences with the words of a notice that license nothing, and notices of licences outside these families.
 LOOKALIKES = [
     "A driving license is required for this job",
     "The restaurant lost its license last year",
@@ -59,13 +102,27 @@ LOOKALIKES = [
     "They asked for a new version of the report under the old terms",
     "The table is reserved for the public",
     "Redistribution of wealth is a political question",
+    "The Apache helicopter landed",
+    "The gnu is an animal of the plains",
+    "A license identifier is printed on the card",
+    "A marriage license, a fishing license and a license plate",
+    "Mozilla Public License 2.0",
+    "Eclipse Public License",
+    "SPDX-License-Identifier: MPL-2.0",
+    "License: ISC",
+    "This project is licensed under the ISC license",
+    "Distributed under the Boost Software License",
 ]
 
 #: Every n-gram of the model holds a word that begins with one of these, so a paragraph without them is unknown.
-STEMS = ("licens", "licenc", "copyright", "reserved", "redistribut", "permission", "apache", "gnu", "gpl", "bsd", "creative commons", "cc by")
+STEMS = ("licens", "licenc", "copyright", "reserved", "redistribut", "permission", "apache", "gnu", "gpl", "bsd", "creative commons", "cc by", "cc0")
 _WORD = r"[a-z0-9]+"
 
 
+def _words(text: str) -> list[str]:
+    return re.findall(_WORD, text.lower().replace("licenc", "licens"))
+
+
 def _ngrams(words: list[str]) -> set[str]:
     return {*words, *map(" ".join, zip(words, words[1:])), *map(" ".join, zip(words, words[1:], words[2:]))}
 
@@ -77,8 +134,8 @@ def train(epochs: int = 400, rate: float = 0.5, shrink: float = 0.002) -> tuple[
     least probability lies half-way between the surest look-alike and the least
     sure notice, when each is scored by the finished model.
     """
-    samples = [(_ngrams(re.findall(_WORD, t.lower())), family) for family, texts in TEMPLATES.items() for t in texts]
-    samples += [(_ngrams(re.findall(_WORD, t.lower())), UNKNOWN) for t in LOOKALIKES]
+    samples = [(_ngrams(_words(t)), family) for family, texts in TEMPLATES.items() for t in texts]
+    samples += [(_ngrams(_words(t)), UNKNOWN) for t in LOOKALIKES]
     samples = [(sorted(g for g in grams if any(s in g for s in STEMS)), y) for grams, y in samples]
     weights = {y: dict.fromkeys(["", *sorted({g for grams, _ in samples for g in grams})], 0.0) for y in [*TEMPLATES, UNKNOWN]}
     weights[UNKNOWN][""] = 1.0
@@ -108,34 +165,74 @@ def _any_stem(text: Column) -> Column:
     return reduce(or_, [text.contains(s) for s in STEMS])
 
 
+def _seams() -> list[str]:
+    """Word sequences of templates that show, where a line break cuts them, that a notice goes on."""
+    grams = {g for texts in TEMPLATES.values() for t in texts for g in _ngrams(_words(t))}
+    return sorted(g for g in grams if g.count(" ") == 2 or (" " in g and any(s in g for s in STEMS)))
+
+
+def _lines(docs: DataFrame) -> DataFrame:
+    """(doc_id, paragraph, line, wrapped): lines with licence words, and all lines of a wrapped notice as one text."""
+    plain = F.regexp_replace(F.regexp_replace("text", r"[^a-z0-9\r\n]+", " "), "licenc", "licens")
+    numbered = F.transform(F.split(plain, r"[\r\n]+"), lambda line, k: F.struct(k.alias("paragraph"), F.trim(line).alias("line")))
+    parts = docs.select("doc_id", F.filter(numbered, lambda x: x["line"] != "").alias("parts"))
+
+    def ending(x: Column, k: Column) -> Column:
+        line = lambda step: F.get("parts", k + step)["line"]
+        before = F.substring_index(F.concat_ws(" ", line(-1), x["line"]), " ", -2)
+        after = F.substring_index(F.concat_ws(" ", line(1), line(2)), " ", 2)
+        last, first = F.substring_index(before, " ", -1), F.substring_index(after, " ", 1)
+        cut = reduce(or_, [F.concat_ws(" ", a, b).isin(_seams()) for a, b in ((before, first), (last, after), (last, first))])
+        return F.concat_ws("\t", x["paragraph"], x["line"], F.when(cut, "\r").otherwise("\n"))
+
+    runs = parts.select("doc_id", F.explode(F.split(F.array_join(F.transform("parts", ending), ""), "\t\n")).alias("run"))
+    runs = runs.select("doc_id", F.split("run", "\t\r").alias("run"))
+    runs = runs.select("doc_id", F.transform("run", lambda x: F.substring_index(x, "\t", -1)).alias("texts"), F.transform("run", lambda x: F.substring_index(x, "\t", 1).cast("int")).alias("numbers"))
+    runs = runs.withColumn("wrapped", F.array_join("texts", " ")).where(_any_stem(F.col("wrapped")))
+    lines = runs.select("doc_id", "texts", "numbers", "wrapped", F.posexplode("texts").alias("k", "line"))
+    following = F.coalesce(F.get("texts", F.col("k") + 1), F.lit(""))
+    speaks = _any_stem(F.col("line")) | (_any_stem(F.concat_ws(" ", "line", following)) & ~_any_stem(following))
+    return lines.where(speaks).select("doc_id", F.get("numbers", F.col("k")).alias("paragraph"), "line", F.when(F.size("texts") > 1, F.col("wrapped")).alias("wrapped"))
+
+
 def scan_licences(docs: DataFrame, overlap: float = 0.6, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, paragraph, family, probability, overlap): every paragraph that speaks of a licence.
 
-    Paragraphs are lines, counted from 0.  `family` is `unknown` if the model is
-    not sure enough or the paragraph has less than `overlap` of the words of
-    every template of the family.  Paragraphs without any licence word, and null
-    and empty texts, give no row.
+    Paragraphs are lines, counted from 0.  A line is settled if the model is sure
+    of its family and it has at least `overlap` of the words of a template of
+    the family.  One that is not, but begins or ends within a phrase of a
+    template, is judged with the lines before and after that the phrase runs
+    over.  `family` is `unknown` if neither settles it.  Paragraphs without any
+    licence word, and null and empty texts, give no row.
     """
     weights, least = train()
-    text = F.lower(F.regexp_replace(F.col(text_col).cast("string"), "-", " "))
-    lines = docs.select(F.col(id_col).alias("doc_id"), text.alias("text")).where(_any_stem(F.col("text")))
-    lines = lines.select("doc_id", F.posexplode(F.split("text", r"[\r\n]+")).alias("paragraph", "line")).where(_any_stem(F.col("line")))
-    words = lines.withColumn("words", F.regexp_extract_all("line", F.lit(f"({_WORD})"), 1))
-    size = F.size("words")
-    runs = lambda n: F.when(size >= n, F.transform(F.sequence(F.lit(1), F.greatest(size - (n - 1), F.lit(1))), lambda i: F.array_join(F.slice("words", i, n), " "))).otherwise(F.array().cast("array<string>"))
-    grams = words.withColumn("grams", F.array_distinct(F.concat(runs(1), runs(2), runs(3))))
-
-    def score(table: dict[str, float]) -> Column:
-        known = F.array(*[F.struct(F.lit(g).alias("g"), F.lit(v).alias("v")) for g, v in table.items() if g])
-        return F.exp(F.aggregate(F.filter(known, lambda x: F.array_contains("grams", x["g"])), F.lit(table[""]), lambda total, x: total + x["v"]))
-
-    def shared(template: str) -> Column:
-        own = sorted(set(re.findall(_WORD, template.lower())))
-        return F.size(F.array_intersect("words", F.array(*map(F.lit, own)))) / F.lit(float(len(own)))
-
-    scored = grams.select("doc_id", "paragraph", "words", *[score(w).alias(f"s_{y}") for y, w in weights.items()])
-    total = reduce(lambda a, b: a + b, [F.col(f"s_{y}") for y in weights])
-    best = F.greatest(*[F.struct((F.col(f"s_{y}") / total).alias("probability"), F.lit(y).alias("family"), F.greatest(F.lit(0.0), *map(shared, TEMPLATES[y])).alias("overlap")) for y in TEMPLATES])
-    found = scored.select("doc_id", "paragraph", best.alias("best"))
-    sure = (F.col("best.probability") >= least) & (F.col("best.overlap") >= overlap)
-    return found.select("doc_id", "paragraph", F.when(sure, F.col("best.family")).otherwise(UNKNOWN).alias("family"), "best.probability", "best.overlap")
+    text = F.lower(F.col(text_col).cast("string"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), text.alias("text")).where(_any_stem(F.translate("text", "-\n\r", "  ")))
+    vocabulary = sorted({g for w in weights.values() for g in w if g})
+
+    def grams(column: str) -> Column:
+        words = F.col(f"{column}_words")
+        runs = lambda n: F.transform(words, lambda _, k: F.array_join(F.slice(words, k + 1, n), " "))
+        return F.array_intersect(F.concat(words, runs(2), runs(3)), F.array(*map(F.lit, vocabulary)))
+
+    def score(table: dict[str, float], known: str) -> Column:
+        values = F.create_map(*[F.lit(x) for g, v in table.items() if g for x in (g, v)])
+        return F.exp(F.aggregate(known, F.lit(table[""]), lambda total, g: total + F.coalesce(values[g], F.lit(0.0))))
+
+    def shared(template: str, words: str) -> Column:
+        own = sorted(set(_words(template)))
+        return F.size(F.array_intersect(words, F.array(*map(F.lit, own)))) / F.lit(float(len(own)))
+
+    judged = _lines(texts)
+    for c in ("line", "wrapped"):
+        judged = judged.withColumn(f"{c}_words", F.split(c, " ")).withColumn(f"{c}_grams", grams(c))
+        judged = judged.withColumns({f"{c}_{y}": score(w, f"{c}_grams") for y, w in weights.items()})
+        total = reduce(lambda a, b: a + b, [F.col(f"{c}_{y}") for y in weights])
+        best = F.greatest(*[F.struct((F.col(f"{c}_{y}") / total).alias("probability"), F.lit(y).alias("family")) for y in TEMPLATES])
+        judged = judged.withColumn(f"{c}_best", best)
+        most = reduce(lambda rest, y: F.when(F.col(f"{c}_best.family") == y, F.greatest(F.lit(0.0), *[shared(t, f"{c}_words") for t in TEMPLATES[y]])).otherwise(rest), TEMPLATES, F.lit(0.0))
+        judged = judged.withColumn(f"{c}_overlap", most)
+    sure = {c: F.col(c).isNotNull() & (F.col(f"{c}_best.probability") >= least) & (F.col(f"{c}_overlap") >= overlap) for c in ("line", "wrapped")}
+    pick = lambda x: F.when(~sure["line"] & sure["wrapped"], F.col(f"wrapped_{x}")).otherwise(F.col(f"line_{x}"))
+    found = judged.select("doc_id", "paragraph", pick("best").alias("best"), pick("overlap").alias("overlap"), (sure["line"] | sure["wrapped"]).alias("sure"))
+    return found.select("doc_id", "paragraph", F.when(F.col("sure"), F.col("best.family")).otherwise(UNKNOWN).alias("family"), "best.probability", "overlap")

@@ -53,3 +53,27 @@ def test_licences(spark):
     ]
     got = licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r["doc_id"], r["paragraph"], r["family"]) for r in got) == [(1, 1, "apache"), (2, 0, "mit"), (2, 1, "proprietary"), (3, 0, "unknown"), (7, 0, "creative_commons")]
+
+
+def test_short_and_wrapped_licence_notices(spark):
+    short = {
+        "apache": ["SPDX-License-Identifier: Apache-2.0", "Apache License", "License: Apache-2.0"],
+        "mit": ["License: MIT", "The MIT License (MIT)", "Licence: MIT", "// SPDX-License-Identifier: MIT"],
+        "gpl": ["GNU General Public License v2", "SPDX-License-Identifier: GPL-2.0-only", "License: GPLv3"],
+        "bsd": ["BSD 3-Clause License", "SPDX-License-Identifier: BSD-2-Clause"],
+        "creative_commons": ["SPDX-License-Identifier: CC-BY-SA-4.0", "CC0 1.0 Universal"],
+        "unknown": ["Mozilla Public License 2.0", "License: ISC", "A fishing license"],
+    }
+    wrapped = {
+        "This work is licensed under the GNU\nGeneral Public License, version 3.": {0: "gpl", 1: "gpl"},
+        "# This work is\n# licensed under\n#\n# the GNU General\n# Public License": {1: "gpl", 3: "gpl", 4: "gpl"},
+        "Redistribution and use in source and\r\nbinary forms, with or without\r\nmodification, are permitted": {0: "bsd"},
+        "It is under a Creative\nCommons Attribution 4.0 International one": {0: "creative_commons"},
+        "He lost his driving license.\nReleased under the MIT\nLicense.\nAll rights reserved.": {0: "unknown", 2: "mit", 3: "proprietary"},
+    }
+    cases = [(t, {0: family}) for family, texts in short.items() for t in texts] + list(wrapped.items())
+    docs = spark.createDataFrame([(k, t) for k, (t, _) in enumerate(cases)], "doc_id long, text string")
+    got = {k: {} for k in range(len(cases))}
+    for r in licences.scan_licences(docs).collect():
+        got[r["doc_id"]][r["paragraph"]] = r["family"]
+    assert [(t, got[k]) for k, (t, _) in enumerate(cases)] == cases
