@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crease.llm.storage import stored
 from crease.llm.text import LOWER, pieces, word_bounds, word_hashes
 
 #: Bytes of words after lower-casing: 0-9, a-z and everything beyond ASCII.
@@ -150,14 +151,15 @@ def _search(batches: Iterator[pa.RecordBatch], shared, window: int) -> Iterator[
         pairs = np.unique(hits.rows * len(windows.names) + windows.items[hits.found])
         item_rows = np.searchsorted(pairs, np.arange(rows.num_rows + 1) * len(windows.names))
         names = [windows.names[k] for k in (pairs % max(len(windows.names), 1)).tolist()]
+        keys = [c for c in rows.schema.names if c != "text"]
         yield pa.record_batch(
             [
-                rows.column("doc_id"),
+                *map(rows.column, keys),
                 pa.array(np.diff(hits.words)),
                 pa.ListArray.from_arrays(pa.array(hits.places, pa.int32()), pa.array(hits.hit, pa.int64())),
                 pa.ListArray.from_arrays(pa.array(item_rows, pa.int32()), pa.array(names, pa.string())),
             ],
-            ["doc_id", "n_words", "hit", "items"],
+            [*keys, "n_words", "hit", "items"],
         )
 
 
@@ -180,17 +182,19 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_c
     lower-cased.  A passage is `window` consecutive words of an item, or the
     whole item if it has fewer.  A null or empty text has no words.  Items that
     repeat an id count once.  The benchmark is sent to the tasks in blocks of
-    at most `block_bytes`, each searched in a pass of its own; ids of documents
-    must be unique if it fills more than one.
+    at most `block_bytes`, each searched in a pass of its own.  Each row of
+    `docs` gives one row, whatever its id.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     schema = f"doc_id {docs.schema[id_col].dataType.simpleString()}, n_words long, hit array<long>, items array<string>"
-    passes = [texts.mapInArrow(partial(_search, shared=spark.sparkContext.broadcast(windows_of(b, window)), window=window), schema) for b in _blocks(benchmark, item_col, item_text_col, block_bytes)]
-    if len(passes) == 1:
-        return passes[0]
+    shared = [spark.sparkContext.broadcast(windows_of(b, window)) for b in _blocks(benchmark, item_col, item_text_col, block_bytes)]
+    if len(shared) == 1:
+        return texts.mapInArrow(partial(_search, shared=shared[0], window=window), schema)
+    texts = stored(texts.select(F.monotonically_increasing_id().alias("row"), "*"))
+    passes = [texts.mapInArrow(partial(_search, shared=block, window=window), f"row long, {schema}") for block in shared]
     merged = lambda c: F.array_distinct(F.flatten(F.collect_list(c))).alias(c)
-    return reduce(DataFrame.unionAll, passes).groupBy("doc_id").agg(F.max("n_words").alias("n_words"), merged("hit"), merged("items"))
+    return reduce(DataFrame.unionAll, passes).groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), merged("hit"), merged("items")).drop("row")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:

@@ -52,6 +52,13 @@ def test_filters_judge_rows_that_share_an_id_apart(spark, odd):
         assert rows_of(clean) == rows_of(odd.where("text IS NULL OR NOT (text LIKE '%vieille%' OR text LIKE '%sea')"))
 
 
+def test_benchmark_size_does_not_change_the_rows(spark, odd):
+    bench = spark.createDataFrame([(1, "dans la vieille"), (2, "by the sea"), (3, "river3 stone3 light")], "item_id long, text string").coalesce(1)
+    found = [decontamination.benchmark_hits(odd, bench, block_bytes=size).collect() for size in (1 << 20, 5)]
+    whole, parts = (sorted((str(r["doc_id"]), r["n_words"], sorted(r["hit"]), sorted(r["items"])) for r in rows) for rows in found)
+    assert len(whole) == odd.count() and parts == whole
+
+
 def test_one_row_of_each_group(odd):
     kept = simhash.one_of_each(odd)
     assert kept.columns == odd.columns
