@@ -8,7 +8,7 @@ the integral of the source's weight schedule turns it into a training position.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,26 +20,64 @@ WEIGHTS = (5.0, 2.0, 1.0)
 #: Weight of a source at the start and at the end of training relative to its mean, repeating like WEIGHTS.
 SCHEDULES = ((1.5, 0.5), (1.0, 1.0), (0.5, 1.5))
 
-MAX_SOURCES = 100_000
 _GROUP_ROWS = 2_000
 
 
+def _level(total: float, rest: Callable[[float], tuple[float, float]]) -> float:
+    """Words for each unit of weight, such that sources filled to their limits and all others take `total`.
+
+    `rest` gives, for a level, the limits of the sources it fills, summed, and
+    the weight of the others.
+    """
+    level = 0.0
+    while True:
+        taken, weight = rest(level)
+        if not weight or (total - taken) / weight <= level:
+            return level
+        level = (total - taken) / weight
+
+
 def shares(sizes: Sequence[int], weights: Sequence[float], repeats: float) -> list[float]:
     """Splits the sum of `sizes` by weight, none above `repeats` times its size.
 
     What a full source cannot take is shared again by weight among the rest.
     """
-    targets, left, open_ = [0.0] * len(sizes), float(sum(sizes)), list(range(len(sizes)))
-    while open_:
-        level = left / sum(weights[k] for k in open_)
-        full = [k for k in open_ if level * weights[k] > repeats * sizes[k]]
-        for k in full or open_:
-            targets[k] = float(repeats * sizes[k]) if full else level * weights[k]
-        if not full:
-            break
-        left -= sum(targets[k] for k in full)
-        open_ = [k for k in open_ if k not in set(full)]
-    return targets
+    limits = [(float(repeats * size), w) for size, w in zip(sizes, weights)]
+    level = _level(float(sum(sizes)), lambda x: (sum(most for most, w in limits if x * w > most), sum(w for most, w in limits if x * w <= most)))
+    return [min(level * w, most) for most, w in limits]
+
+
+def _plan(sized: DataFrame, weights: Sequence[float], schedules: Sequence[tuple[float, float]], repeats: float) -> DataFrame:
+    """A row for each source: its number by name, size, target as by `shares`, parts and schedule."""
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
+    ranked = stored(totals.orderBy(F.col("source").asc_nulls_last()).withColumn("place", F.monotonically_increasing_id()))
+    # The upper bits of a place are the number of its partition, the lower 33 count the rows within.
+    part = F.shiftright("place", 33)
+    before, firsts = 0, []
+    for number, rows in sorted(map(tuple, ranked.groupBy(part).count().collect())):
+        firsts += [F.lit(number), F.lit(before)]
+        before += rows
+    first = F.create_map(*firsts)[part] if firsts else F.lit(0)
+    turn = lambda values: F.get(F.array(*[F.lit(float(x)) for x in values]), (F.col("source_no") % len(values)).cast("int"))
+    plan = ranked.withColumn("source_no", (first + F.col("place").bitwiseAND((1 << 33) - 1)).cast("long"))
+    plan = plan.withColumns({"weight": turn(weights), "most": (F.col("source_size") * repeats).cast("double")})
+
+    def rest(level: float) -> tuple[float, float]:
+        full = F.col("weight") * level > F.col("most")
+        return tuple(x or 0.0 for x in plan.agg(F.sum(F.when(full, F.col("most"))), F.sum(F.when(~full, F.col("weight")))).first())
+
+    level = _level(float(plan.agg(F.sum("source_size")).first()[0] or 0), rest)
+    target = F.least(F.col("weight") * level, "most")
+    return plan.select(
+        F.col("source").alias("name"),
+        "source_no",
+        "source_size",
+        target.alias("target"),
+        F.rint(target).cast("long").alias("goal"),
+        F.greatest(F.floor(F.col("n") / _GROUP_ROWS), F.lit(1)).alias("groups"),
+        turn([a for a, _ in schedules]).alias("start"),
+        turn([b for _, b in schedules]).alias("end"),
+    )
 
 
 def _moment(share: Column, start: Column, end: Column) -> Column:
@@ -55,21 +93,12 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, schedules: Sequence
     (words, repeats counted), positions (the training times in [0, 1) at which
     its copies begin, empty if it is left out) and row_hash (of text and source).  A null text has size 0.
     Sources are ranked by name, null last, and take `weights` and `schedules`
-    in turn.  The last document of a source may be taken in part.  There may be
-    at most 100,000 sources.
+    in turn.  The last document of a source may be taken in part.
     """
-    spark = docs.sparkSession
     words = F.coalesce(F.regexp_count(F.col(text_col).cast("string"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     sized = stored(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"), words.alias("size"), F.xxhash64(id_col, F.lit(17)).alias("draw"), F.xxhash64(text_col, source_col).alias("row_hash")))
-    totals = sized.groupBy("source").agg(F.sum("size"), F.count("*")).limit(MAX_SOURCES + 1).collect()
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources")
-    totals.sort(key=lambda r: (r[0] is None, r[0] or ""))
-    turn = [weights[k % len(weights)] for k in range(len(totals))]
-    targets = shares([r[1] for r in totals], turn, repeats)
-    plan = [(r[0], k, r[1], t, int(round(t)), max(r[2] // _GROUP_ROWS, 1), *map(float, schedules[k % len(schedules)])) for k, (r, t) in enumerate(zip(totals, targets))]
-    plan = spark.createDataFrame(plan, "name string, source_no int, source_size long, target double, goal long, groups long, start double, end double")
-    placed = sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name"))).drop("source", "name").withColumn("part", F.pmod("draw", "groups"))
+    plan = _plan(sized, weights, schedules, repeats)
+    placed = sized.join(plan, F.col("source").eqNullSafe(F.col("name"))).drop("source", "name").withColumn("part", F.pmod("draw", "groups"))
     parts = placed.groupBy("source_no", "part").agg(F.sum("size").alias("own"))
     earlier = Window.partitionBy("source_no").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("source_no", "part", F.coalesce(F.sum("own").over(earlier), F.lit(0)).alias("earlier"))

@@ -60,6 +60,15 @@ def test_mix_meets_its_targets(documents, texts):
     assert order == sorted(order) and len(order) == sum(len(r["positions"]) for r in rows)
 
 
+def test_mix_of_very_many_sources(spark):
+    docs = spark.range(100_500).selectExpr("id AS doc_id", "repeat('word ', cast(id % 7 AS int)) AS text", "lpad(id, 6, '0') AS source")
+    sizes = [k % 7 for k in range(100_500)]
+    want = mixture.shares(sizes, [mixture.WEIGHTS[k % 3] for k in range(100_500)], 3)
+    got = {r["doc_id"]: (r["target"], r["taken"]) for r in mixture.mix(docs).select("doc_id", "target", "taken").collect()}
+    assert len(got) == len(sizes)
+    assert all(got[k] == (pytest.approx(t), round(t)) for k, t in enumerate(want))
+
+
 def test_blocks_reach_aliases_unless_one_is_allowed(spark):
     rules = [url_filter.Rule("bad.test", "/", "block"), url_filter.Rule("bad.test", "/ok/", "allow")]
     link = '<link rel="canonical" href="{}">'
