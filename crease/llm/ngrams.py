@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crease.llm.storage import stored
 from crease.llm.text import LOWER, SPACE, rolling_hashes, word_bounds, word_hashes
 
 _MIX = np.uint32(0x9E3779B1)
@@ -68,13 +69,11 @@ def labelled_sample(df: DataFrame, label: str, per_class: int, id_col: str = "do
     """At most `per_class` rows of each label, chosen by a hash of the id, the same on every run.
 
     Frequent labels are thinned before rows are ranked, so only about
-    twice the sample is shuffled.
+    twice the sample is shuffled, unless there are too many labels to broadcast.
     """
     df = df.where(F.col(label).isNotNull())
-    counts = {r[0]: r[1] for r in df.groupBy(label).count().orderBy(F.desc("count")).limit(1000).collect()}
-    share = F.lit(0.0)
-    for value, count in counts.items():
-        share = F.when(F.col(label) == F.lit(value), F.lit(min(1.0, (2.0 * per_class + 50) / count))).otherwise(share)
+    counts = stored(df.groupBy(F.col(label).alias("_label")).agg(F.count("*").alias("_count")))
     draw = F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) / float(1 << 30)
+    thinned = df.join(counts, F.col(label) == F.col("_label")).where(draw < F.lit(2.0 * per_class + 50) / F.col("_count")).drop("_label", "_count")
     order = Window.partitionBy(label).orderBy(F.xxhash64(id_col), id_col)
-    return df.where(draw < share).withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_class).drop("_rank")
+    return thinned.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_class).drop("_rank")

@@ -3,6 +3,7 @@
 import random
 
 from crease.llm import language, licences, quality
+from crease.llm.ngrams import labelled_sample
 
 SAMPLES = {
     "en": "the house was in the old town and they went with their friends through that street",
@@ -29,6 +30,12 @@ def test_languages_of_unseen_texts(spark):
     assert {r["lang_pred"] for r in language.predict_languages(docs, learn.where("false")).collect()} == {"und"}
 
 
+def test_every_label_is_sampled(spark):
+    rows = spark.range(6000).selectExpr("id AS doc_id", "if(id < 3000, 'common', concat('rare', id % 1500)) AS lang")
+    got = {r["lang"]: r["count"] for r in labelled_sample(rows, "lang", 5).groupBy("lang").count().collect()}
+    assert got == {"common": 5, **{f"rare{k}": 2 for k in range(1500)}}
+
+
 def test_quality_of_unseen_texts(spark):
     good = [t for lang in SAMPLES for t in sentences(lang, 30, 3)]
     junk = [" | ".join(t.split()) + " %%%" for t in good]
