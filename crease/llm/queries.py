@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import blocks, decontamination, language, licences, mixture, neighbours, quality, run_index, simhash, url_filter
+from crease.llm import blocks, clustering, decontamination, language, licences, mixture, neighbours, quality, run_index, simhash, url_filter, vector_codes
 from crease.llm.ngrams import held_out
 
 
@@ -76,3 +78,21 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth embedding."""
     vectors = table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The k-means cluster of every embedding, with how tight each cluster and the whole clustering is."""
+    found = clustering.clusters(table(spark, folder, "embeddings"), k=8, rounds=10, scale=1024, dimensions=64)
+    inertia = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    inertia = inertia.crossJoin(F.broadcast(inertia.agg(F.sum("cluster_inertia").alias("inertia"))))
+    digest = F.sha2(F.array_join("centroid", ","), 256)
+    return found.join(F.broadcast(inertia), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as eight entry numbers, with the error that leaves, also by label."""
+    found, books = vector_codes.compressed(table(spark, folder, "embeddings"), parts=8, entries=16, rounds=6, scale=4096, label_col="label")
+    by_label = found.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return found.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
