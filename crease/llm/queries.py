@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import blocks, clustering, decontamination, language, licences, mixture, neighbours, quality, run_index, simhash, url_filter, vector_codes
+from crease.llm import blocks, clustering, decontamination, language, licences, mixture, neighbours, quality, run_index, set_join, simhash, url_filter, vector_codes
 from crease.llm.ngrams import held_out
 
 
@@ -96,3 +96,8 @@ def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
     code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
     digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
     return found.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document among those that share four fifths of their five-word runs."""
+    return set_join.similar_sets(table(spark, folder, "documents"), shingle=5, similarity=80)
