@@ -172,9 +172,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, beam: int = BEAM
     """
     read = lambda df: df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("v")).where(F.col("id").isNotNull() & usable(F.col("v"))).withColumn("size", F.size("v"))
     items, asked = read(vectors), read(queries).distinct()
-    counts = {r[0]: r[1] for r in items.groupBy("size").count().orderBy(F.desc("count")).limit(10_000).collect()}
-    shards = lambda n: max(-(-n // shard_rows), 1)
-    number = F.create_map(*[F.lit(x) for size, n in counts.items() for x in (size, shards(n))]) if counts else F.lit(None).cast("map<int,int>")
+    # n different lengths take at least n * n / 2 components, so even 100 TB hold few enough of them to broadcast.
+    shards = F.broadcast(stored(items.groupBy("size").agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("shards"))))
 
     def build(key: tuple, table: pa.Table) -> pa.Table:
         flat = table.column("v").combine_chunks().flatten().to_numpy(zero_copy_only=False)
@@ -182,12 +181,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, beam: int = BEAM
         return pa.table({"size": pa.array([key[0].as_py()], pa.int32()), "shard": pa.array([key[1].as_py()], pa.int32()), **{name: pa.array([x], pa.list_(pa.from_numpy_dtype(x.dtype))) for name, x in graph.items()}})
 
     kind = items.schema["v"].dataType.elementType.simpleString()
-    dealt = items.withColumn("shard", F.pmod(F.xxhash64("id"), number[F.col("size")]).cast("int"))
+    dealt = items.join(shards, "size").withColumn("shard", F.pmod(F.xxhash64("id"), F.col("shards")).cast("int")).drop("shards")
     graphs = stored(dealt.groupBy("size", "shard").applyInArrow(build, f"size int, shard int, ids array<long>, counts array<long>, vectors array<{kind}>, links array<int>, entry array<long>"))
 
     blocks = asked.withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(max(-(-asked.count() // QUERY_ROWS), 1))))
     blocks = blocks.groupBy("size", "block").agg(F.collect_list(F.struct("id", "v")).alias("queries"))
-    visits = blocks.select("size", "block", F.col("queries.id").alias("query_ids"), F.flatten("queries.v").alias("query_vectors"), F.explode(F.sequence(F.lit(0), number[F.col("size")] - 1)).alias("shard"))
+    visits = blocks.join(shards, "size").select("size", "block", F.col("queries.id").alias("query_ids"), F.flatten("queries.v").alias("query_vectors"), F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
 
     def answer(key: tuple, table: pa.Table) -> pa.Table:
         out = []

@@ -113,3 +113,12 @@ def test_neighbours_match_all_pairs(spark):
         if 100 <= q < 400:
             assert found == best
     assert right >= 0.9 * 5 * 30
+
+
+def test_vectors_of_many_lengths(spark):
+    rows = [(100 * n + k, [1.0] * n + [float(k)]) for n in range(1, 41) for k in range(3)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = {}
+    for r in neighbours.nearest(table, table).collect():
+        got.setdefault(r["query_id"], []).append(r["vec_id"])
+    assert {q: sorted(x) for q, x in got.items()} == {q: [x for x in range(q // 100 * 100, q // 100 * 100 + 3) if x != q] for q, _ in rows}
