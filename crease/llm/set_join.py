@@ -18,12 +18,13 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.llm import meeting
 from crease.llm.components import connected_components
-from crease.llm.storage import stored
+from crease.llm.storage import repeats, stored
 from crease.llm.text import LOWER, SPACE, mix, pieces, rolling_hashes, run_hashes, word_bounds, word_hashes
 
 #: Tokens in more sets than this count in combinations of two, and of three.
@@ -32,6 +33,9 @@ FREQUENT = (8, 256)
 #: Groups of sets that share a combination are compared in blocks of this many.
 BLOCK = 512
 
+#: Words of 64 bits in a sketch of a set.
+SKETCH = 8
+
 
 def shingle_sets(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """(rows, tokens, bounds): the set of row i is tokens[bounds[i]:bounds[i + 1]], distinct and ascending."""
@@ -52,22 +56,41 @@ def set_ids(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(total[bounds[1:]] - total[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
+def _sampled(tokens: np.ndarray, share: float) -> np.ndarray:
+    """Which tokens belong to a fixed part of all."""
+    return (tokens >> np.uint64(12) & np.uint64(0xFFFF)) < np.uint64(share * 0x10000)
+
+
 def _asked(batches: Iterator[pa.RecordBatch], shingle: int, share: float, buckets: int) -> Iterator[pa.RecordBatch]:
-    """A fixed part of all tokens, each once per piece, with the set that has it; the flag marks those of several sets."""
+    """The sampled tokens, each once per piece, with the set that has it; the flag marks those of several sets.
+
+    A last row per piece, without codes, says how many tokens each set shares within the piece.
+    """
     for _, tokens, bounds in shingle_sets(batches, shingle):
         ids = set_ids(tokens, bounds)
         _, first = np.unique(ids, return_index=True)
         row = np.repeat(np.arange(len(ids)), np.diff(bounds))
-        taken = np.isin(row, first) & ((tokens >> np.uint64(12) & np.uint64(0xFFFF)) < np.uint64(share * 0x10000))
+        taken = np.isin(row, first) & _sampled(tokens, share)
         tokens, row = tokens[taken], row[taken]
-        tokens, at, counts = np.unique(tokens, return_index=True, return_counts=True)
+        tokens, at, back, counts = np.unique(tokens, return_index=True, return_inverse=True, return_counts=True)
         order = np.argsort(row[at], kind="stable")
-        yield meeting.deal(tokens[order], row[at][order], ids, (counts > 1)[order].astype(np.uint32), buckets)
+        dealt = meeting.deal(tokens[order], row[at][order], ids, (counts > 1)[order].astype(np.uint32), buckets)
+        yield dealt
+        sharing, credits = np.unique(row[counts[back] > 1], return_counts=True)
+        if len(sharing):
+            place = int(ids[0].view(np.uint64) % np.uint64(buckets))
+            yield pa.record_batch([pa.array([x], f.type) for x, f in zip((place, ids[sharing], credits, []), dealt.schema)], schema=dealt.schema)
 
 
-def _own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(set_id, own): how many of the tokens that meet here no other set has."""
-    held = [b for b in batches if b.num_rows]
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(set_id, shared): how many of its sampled tokens other sets have too; sets without any are left out."""
+    held = []
+    for batch in batches:
+        counted = pa.compute.equal(pa.compute.list_value_length(batch.column("codes")), 0)
+        within = batch.filter(counted)
+        yield pa.record_batch([within.column("docs").flatten(), within.column("counts").flatten()], ["set_id", "shared"])
+        held.append(batch.filter(pa.compute.invert(counted)))
+    held = [b for b in held if b.num_rows]
     if not held:
         return
     codes = meeting.flat(held, "codes").view(np.uint32)
@@ -78,8 +101,9 @@ def _own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first = np.flatnonzero(np.concatenate(([True], codes[1:] >> 1 != codes[:-1] >> 1)))
     alone = np.minimum.reduceat(sets, first) == np.maximum.reduceat(sets, first)
     alone &= np.maximum.reduceat(codes & np.uint32(1), first) == 0
-    found, counts = np.unique(sets[first[alone]], return_counts=True)
-    yield pa.record_batch([pa.array(found), pa.array(counts)], ["set_id", "own"])
+    met = ~np.repeat(alone, np.diff(np.append(first, len(codes)))) & (codes & np.uint32(1) == 0)
+    found, counts = np.unique(sets[met], return_counts=True)
+    yield pa.record_batch([pa.array(found), pa.array(counts, pa.int32())], ["set_id", "shared"])
 
 
 def differing(n: int, similarity: int) -> int:
@@ -137,7 +161,26 @@ def _signed(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.R
             row = np.repeat(np.arange(len(found)), [len(x) for x in found])
             keys = np.fromiter((x for s in found for x in s), np.int64, len(row))
             shared = part.column("tokens").value_lengths()
-            yield pa.record_batch([pa.array(keys), part.column("set_id").take(pa.array(row)), part.column("n").take(pa.array(row)), shared.take(pa.array(row))], ["key", "set_id", "n", "shared"])
+            common = pa.array([sum(c) / n for n, c in zip(part.column("n").to_pylist(), part.column("counts").to_pylist())], pa.float32())
+            columns = (part.column("set_id"), part.column("n"), shared, common)
+            yield pa.record_batch([pa.array(keys), *(x.take(pa.array(row)) for x in columns)], ["key", "set_id", "n", "shared", "common"])
+
+
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(set_id, b0, b1, ...): for each class of the set's shared tokens, whether their number is odd.
+
+    Every class in which two sets differ holds at least one token that only one of them has.
+    """
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        lengths = batch.column("tokens").value_lengths().to_numpy()
+        tokens = batch.column("tokens").flatten().to_numpy().view(np.uint64)
+        classes_ = 64 * SKETCH
+        at = np.repeat(np.arange(len(lengths)), lengths) * classes_ + (tokens % np.uint64(classes_)).astype(np.int64)
+        odd = (np.bincount(at, minlength=len(lengths) * classes_) & 1).astype(np.uint8)
+        bits = np.packbits(odd).view(np.int64).reshape(len(lengths), SKETCH)
+        yield pa.record_batch([batch.column("set_id"), *(pa.array(bits[:, k].copy()) for k in range(SKETCH))], ["set_id", *(f"b{k}" for k in range(SKETCH))])
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
@@ -163,28 +206,42 @@ def _possible(similarity: int) -> str:
     return f"100 * least(shared_a, shared_b) >= {similarity} * (n_a + n_b - least(shared_a, shared_b))"
 
 
+def _near_enough(similarity: int) -> str:
+    """Whether sketches allow two sets to be linked: tokens that no other set has differ for certain, as do odd classes."""
+    odd = " + ".join(f"bit_count(b{k}_a ^ b{k}_b)" for k in range(SKETCH))
+    return f"{100 + similarity} * (n_a - shared_a + n_b - shared_b + {odd}) <= {100 - similarity} * (n_a + n_b)"
+
+
 def _links(sets: DataFrame, similarity: int) -> DataFrame:
     """(a, b): enough links between the sets to connect all that are connected."""
-    keys = stored(sets.select("set_id", "n", "counts", "tokens").mapInArrow(lambda x: _signed(x, similarity), "key long, set_id long, n int, shared int"))
+    keys = stored(sets.select("set_id", "n", "counts", "tokens").mapInArrow(lambda x: _signed(x, similarity), "key long, set_id long, n int, shared int, common float"))
 
-    # Each group is first compared with one of its members only.  That joins large groups of near copies.
-    lead = keys.groupBy("key").agg(F.min(F.struct("set_id", "n", "shared")).alias("lead"), F.count("*").alias("size")).where("size > 1")
+    # Each group is first compared with one member only, whose tokens are the most common: where copies
+    # were made from one text, that is the text.  This joins large groups of near copies.
+    lead = keys.groupBy("key").agg(F.min(F.struct(-F.col("common"), "set_id", "n", "shared")).alias("lead"), F.count("*").alias("size")).where("size > 1")
     met = keys.join(lead, "key").select(F.col("lead.set_id").alias("a"), F.col("set_id").alias("b"), F.col("lead.n").alias("n_a"), F.col("n").alias("n_b"), F.col("lead.shared").alias("shared_a"), F.col("shared").alias("shared_b"))
-    tried = stored(met.where("a <> b").where(_possible(similarity)).select("a", "b").distinct())
+    tried = stored(met.where("a <> b").where(_possible(similarity)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = stored(_verified(tried, sets, similarity))
 
-    # Groups that are still apart are compared member by member, in blocks, but never within what is joined.
+    # In groups that are still apart, members outside the largest part are compared with all others, in blocks.
     roots = connected_components(links).toDF("set_id", "root")
     rooted = keys.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    apart = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size")).where("low <> high AND size > 2")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    members = stored(rooted.join(apart.select("key", blocks.alias("blocks")), "key").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")))
-    others = F.sequence(F.lit(0), F.col("blocks") - 1)
-    side = lambda x, own, other: members.select("key", F.col("block").alias(own), F.explode(others).alias(other), *[F.col(c).alias(f"{c}_{x}") for c in ("set_id", "root", "n", "shared")])
-    pairs = side("a", "i", "j").where("i <= j").join(side("b", "j", "i").where("i <= j"), ["key", "i", "j"])
-    pairs = pairs.where("root_a <> root_b AND (i < j OR set_id_a < set_id_b)").where(_possible(similarity))
+    parts = rooted.groupBy("key", "root").agg(F.count("*").alias("size"))
+    apart = parts.groupBy("key").agg(F.max(F.struct("size", "root")).getField("root").alias("main"), F.max("size").alias("most"), F.sum("size").alias("size")).where("most < size AND size > 2")
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    apart = apart.select("key", "main", blocks(F.col("size") - F.col("most")).alias("rows"), blocks(F.col("size")).alias("columns"))
+    sketches = sets.select("set_id", "tokens").mapInArrow(_sketches, ", ".join(["set_id long", *(f"b{k} long" for k in range(SKETCH))]))
+    members = stored(rooted.drop("common").join(apart, "key").join(sketches, "set_id"))
+
+    def side(x: str, rows: DataFrame, own: str, own_blocks: str, other: str, other_blocks: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("set_id"), F.col(own_blocks)).cast("int")
+        named = [F.col(c).alias(f"{c}_{x}") for c in ("set_id", "root", "n", "shared", *(f"b{k}" for k in range(SKETCH)))]
+        return rows.select("key", block.alias(own), F.explode(F.sequence(F.lit(0), F.col(other_blocks) - 1)).alias(other), (F.col("root") == F.col("main")).alias(f"main_{x}"), *named)
+
+    pairs = side("a", members.where("root <> main"), "i", "rows", "j", "columns").join(side("b", members, "j", "columns", "i", "rows"), ["key", "i", "j"])
+    pairs = pairs.where("root_a <> root_b AND (main_b OR set_id_a < set_id_b)").where(_possible(similarity)).where(_near_enough(similarity))
     pairs = pairs.select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b")).distinct()
-    return links.unionByName(_verified(pairs.join(tried, ["a", "b"], "left_anti"), sets, similarity))
+    return links.unionByName(_verified(stored(pairs.join(tried, ["a", "b"], "left_anti")), sets, similarity))
 
 
 def similar_sets(docs: DataFrame, shingle: int = 5, similarity: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -204,20 +261,21 @@ def similar_sets(docs: DataFrame, shingle: int = 5, similarity: int = 80, id_col
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     buckets = meeting.bucket_count(docs.sparkSession)
-    share = min(2 * (100 - similarity) / 100, 1)
+    share = min(3 * (100 - similarity) / 200, 1)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, tokens, bounds in shingle_sets(batches, shingle):
-            yield pa.record_batch([rows.column("doc_id"), rows.column("text_hash"), pa.array(set_ids(tokens, bounds)), pa.array(np.diff(bounds), pa.int32())], ["doc_id", "text_hash", "set_id", "n"])
+            taken = np.append(0, np.cumsum(_sampled(tokens, share)))[bounds]
+            yield pa.record_batch([rows.column("doc_id"), rows.column("text_hash"), pa.array(set_ids(tokens, bounds)), pa.array(np.diff(bounds), pa.int32()), pa.array(np.diff(taken), pa.int32())], ["doc_id", "text_hash", "set_id", "n", "sampled"])
 
-    marked = stored(texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(mark, "doc_id long, text_hash long, set_id long, n int"))
+    marked = stored(texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(mark, "doc_id long, text_hash long, set_id long, n int, sampled int"))
     dealt = texts.select("text").mapInArrow(lambda x: _asked(x, shingle, share, buckets), meeting.SCHEMA)
-    own = dealt.where(F.size("codes") > 0).repartitionById(buckets, "bucket").mapInArrow(_own, "set_id long, own long").groupBy("set_id").agg(F.sum("own").alias("own"))
-    distinct = marked.where("n > 0").groupBy("set_id", "n").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first"), F.min("doc_id").alias("name"))
+    shared = dealt.where(F.size("docs") > 0).repartitionById(buckets, "bucket").mapInArrow(_shared, "set_id long, shared int").groupBy("set_id").agg(F.sum("shared").alias("shared"))
+    distinct = marked.where("n > 0").groupBy("set_id", "n", "sampled").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first"), F.min("doc_id").alias("name"))
 
     # A set may differ from a larger one only if a single further token leaves them similar.
     smallest = -(-similarity // (100 - similarity)) if similarity < 100 else 1 << 31
-    open_ = stored(distinct.where(F.col("n") >= smallest).join(own, "set_id", "left").where(f"coalesce(own, 0) <= n * {100 - similarity} div 100").select("first.doc_id", "first.text_hash"))
+    open_ = stored(distinct.where(F.col("n") >= smallest).join(shared, "set_id", "left").where(f"sampled - coalesce(shared, 0) <= n * {100 - similarity} div 100").select("first.doc_id", "first.text_hash"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, tokens, bounds in shingle_sets(batches, shingle):
@@ -225,10 +283,12 @@ def similar_sets(docs: DataFrame, shingle: int = 5, similarity: int = 80, id_col
             yield pa.record_batch([pa.array(set_ids(tokens, bounds)), pa.array(np.diff(bounds), pa.int32()), lists], ["set_id", "n", "tokens"])
 
     chosen = texts.join(open_.toDF("_id", "_hash"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left_semi")
-    sets = stored(chosen.select("text").mapInArrow(read, "set_id long, n int, tokens array<long>").dropDuplicates(["set_id"]))
+    sets = stored(chosen.select("text").mapInArrow(read, "set_id long, n int, tokens array<long>"))
+    if repeats(sets, "set_id"):  # rows that repeat an id and its text
+        sets = stored(sets.dropDuplicates(["set_id"]))
     tokens = sets.select("set_id", "n", F.explode("tokens").alias("token"))
-    shared = tokens.groupBy("token").agg(F.count("*").cast("int").alias("count")).where("count > 1")
-    ranked = tokens.join(shared, "token").groupBy("set_id", "n").agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("x"))
+    frequency = tokens.groupBy("token").agg(F.count("*").cast("int").alias("count")).where("count > 1")
+    ranked = tokens.join(frequency, "token").groupBy("set_id", "n").agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("x"))
     ranked = stored(ranked.where(f"n - size(x) <= n * {100 - similarity} div 100").select("set_id", "n", F.col("x.count").alias("counts"), F.col("x.token").alias("tokens")))
 
     roots = connected_components(_links(ranked, similarity)).toDF("set_id", "root")
