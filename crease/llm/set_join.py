@@ -13,6 +13,7 @@ They are found first, from a part of all shingles, and take no part in the join.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import cache
 
@@ -106,6 +107,67 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array(found), pa.array(counts, pa.int32())], ["set_id", "shared"])
 
 
+def _packed(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
+    """One row per piece of text with all its sets, under a number of its own."""
+    for _, tokens, bounds in shingle_sets(batches, shingle):
+        columns = (set_ids(tokens, bounds), np.diff(bounds), tokens.view(np.int64))
+        yield pa.record_batch([pa.array([int.from_bytes(os.urandom(8), "little", signed=True)]), *(pa.array([x], pa.list_(pa.from_numpy_dtype(x.dtype))) for x in columns)], ["pack", "set_ids", "sizes", "tokens"])
+
+
+def _by_bucket(tokens: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(distinct tokens in the order of their buckets, where buckets begin, place of each given token, counts)."""
+    distinct, place, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+    order, starts = meeting.by_bucket(distinct, buckets)
+    back = np.empty(len(order), np.int64)
+    back[order] = np.arange(len(order))
+    return distinct[order], starts, back[place], counts[order]
+
+
+def _tallied(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """For each bucket, the distinct tokens of a pack and how many of its sets have them."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            tokens, starts, _, counts = _by_bucket(batch.column("tokens")[k].values.to_numpy().view(np.uint64), buckets)
+            codes = (tokens >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            out = pa.record_batch([pa.array(np.arange(buckets), pa.int32()), pa.array([batch.column("pack")[k].as_py()] * buckets), meeting.lists(codes, starts, pa.int32()), meeting.lists(counts, starts, pa.int32())], ["bucket", "pack", "codes", "counts"])
+            yield out.filter(pa.array(np.diff(starts) > 0))
+
+
+def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows with the counts over all packs, in the order of the codes."""
+    held = [b for b in batches if b.num_rows]
+    if not held:
+        return
+    _, place = np.unique(meeting.flat(held, "codes"), return_inverse=True)
+    totals = np.bincount(place, meeting.flat(held, "counts")).astype(np.int64)[place]
+    start = 0
+    for batch in held:
+        bounds = np.append(0, np.cumsum(batch.column("codes").value_lengths().to_numpy()))
+        own = totals[start : start + bounds[-1]]
+        start += bounds[-1]
+        yield pa.record_batch([batch.column("pack"), batch.column("bucket"), meeting.lists(np.minimum(own, 1 << 30), bounds, pa.int32())], ["pack", "bucket", "totals"])
+
+
+def _ranked(batches: Iterator[pa.RecordBatch], buckets: int, similarity: int) -> Iterator[pa.RecordBatch]:
+    """(set_id, n, counts, tokens): the tokens of each set that other sets have too, rarest first.
+
+    Sets with more tokens of their own than a linked set may have are left out.
+    """
+    for batch in batches:
+        for k in range(batch.num_rows):
+            sets, sizes, tokens = (batch.column(c)[k].values.to_numpy() for c in ("set_ids", "sizes", "tokens"))
+            _, _, place, _ = _by_bucket(tokens.view(np.uint64), buckets)
+            counts = batch.column("totals")[k].values.to_numpy()[place]
+            row = np.repeat(np.arange(len(sets)), sizes)
+            common = np.bincount(row[counts > 1], minlength=len(sets))
+            fits = sizes - common <= sizes * (100 - similarity) // 100
+            kept = (counts > 1) & fits[row]
+            tokens, counts, row = tokens[kept], counts[kept], row[kept]
+            order = np.lexsort((tokens, counts, row))
+            bounds = np.append(0, np.cumsum(common[fits]))
+            yield pa.record_batch([pa.array(sets[fits]), pa.array(sizes[fits], pa.int32()), meeting.lists(counts[order], bounds, pa.int32()), meeting.lists(tokens[order], bounds, pa.int64())], ["set_id", "n", "counts", "tokens"])
+
+
 def differing(n: int, similarity: int) -> int:
     """How many of its `n` tokens a set may have that a linked set lacks."""
     return n * (100 - similarity) // 100
@@ -277,19 +339,15 @@ def similar_sets(docs: DataFrame, shingle: int = 5, similarity: int = 80, id_col
     smallest = -(-similarity // (100 - similarity)) if similarity < 100 else 1 << 31
     open_ = stored(distinct.where(F.col("n") >= smallest).join(shared, "set_id", "left").where(f"sampled - coalesce(shared, 0) <= n * {100 - similarity} div 100").select("first.doc_id", "first.text_hash"))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tokens, bounds in shingle_sets(batches, shingle):
-            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(tokens.view(np.int64)))
-            yield pa.record_batch([pa.array(set_ids(tokens, bounds)), pa.array(np.diff(bounds), pa.int32()), lists], ["set_id", "n", "tokens"])
-
     chosen = texts.join(open_.toDF("_id", "_hash"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left_semi")
-    sets = stored(chosen.select("text").mapInArrow(read, "set_id long, n int, tokens array<long>"))
-    if repeats(sets, "set_id"):  # rows that repeat an id and its text
-        sets = stored(sets.dropDuplicates(["set_id"]))
-    tokens = sets.select("set_id", "n", F.explode("tokens").alias("token"))
-    frequency = tokens.groupBy("token").agg(F.count("*").cast("int").alias("count")).where("count > 1")
-    ranked = tokens.join(frequency, "token").groupBy("set_id", "n").agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("x"))
-    ranked = stored(ranked.where(f"n - size(x) <= n * {100 - similarity} div 100").select("set_id", "n", F.col("x.count").alias("counts"), F.col("x.token").alias("tokens")))
+    # Equal tokens meet once per piece of text, however many sets have them, and only their counts travel back.
+    packs = stored(chosen.select("text").mapInArrow(lambda x: _packed(x, shingle), "pack long, set_ids array<long>, sizes array<long>, tokens array<long>"))
+    tallied = packs.select("pack", "tokens").mapInArrow(lambda x: _tallied(x, buckets), "bucket int, pack long, codes array<int>, counts array<int>")
+    totals = tallied.repartitionById(buckets, "bucket").mapInArrow(_totals, "pack long, bucket int, totals array<int>")
+    totals = totals.groupBy("pack").agg(F.flatten(F.sort_array(F.collect_list(F.struct("bucket", "totals"))).getField("totals")).alias("totals"))
+    ranked = stored(packs.join(totals, "pack").mapInArrow(lambda x: _ranked(x, buckets, similarity), "set_id long, n int, counts array<int>, tokens array<long>"))
+    if repeats(ranked, "set_id"):  # rows that repeat an id and its text
+        ranked = stored(ranked.dropDuplicates(["set_id"]))
 
     roots = connected_components(_links(ranked, similarity)).toDF("set_id", "root")
     grouped = distinct.select("set_id", "name").join(roots, "set_id")
