@@ -21,7 +21,7 @@ def enrich_match_dimension(dim: DataFrame, info: DataFrame) -> DataFrame:
 
     The toss winner is spelled as in the dimension, and NULL if it is neither team.
     """
-    decision = F.lower(F.trim("toss_decision"))
+    decision = F.lower(F.regexp_replace("toss_decision", r"(?U)^\s+|\s+$", ""))
     records = info.select(
         "match_id",
         "match_type",

@@ -71,7 +71,7 @@ def playoff_matrix(dim: DataFrame, seasons: Iterable[str] = DEFAULT_SEASONS) ->
 
 def playoff_pathways(dim: DataFrame) -> DataFrame:
     """Each team's playoff stages in order of play, with matches played and won."""
-    sides = F.array(F.col("team1"), F.col("team2"))
+    sides = F.array_distinct(F.array(F.col("team1"), F.col("team2")))
     played = (
         dim.filter(F.col("match_stage") != "League")
         .select("season", "match_id", "match_date", "match_stage", "match_winner", F.explode(sides).alias("team"))
@@ -91,10 +91,15 @@ def playoff_pathways(dim: DataFrame) -> DataFrame:
 
 
 def season_points_table(dim: DataFrame) -> DataFrame:
-    """League table per season: played, won, lost, tied, no result and points."""
-    sides = F.array(
-        F.struct(F.col("team1").alias("team"), F.col("team2").alias("other")),
-        F.struct(F.col("team2").alias("team"), F.col("team1").alias("other")),
+    """League table per season: played, won, lost, tied, no result and points.
+
+    A match whose sides bear the same name counts once for that name.
+    """
+    sides = F.array_distinct(
+        F.array(
+            F.struct(F.col("team1").alias("team"), F.col("team2").alias("other")),
+            F.struct(F.col("team2").alias("team"), F.col("team1").alias("other")),
+        )
     )
     rows = dim.select("season", "match_winner", "result_type", F.inline(sides)).filter(F.col("team").isNotNull())
     tied = (F.col("result_type") == "tie") | (F.col("match_winner") == SUPER_OVER_TIE)
@@ -188,7 +193,8 @@ PLAYOFF_PATHWAYS_SQL = f"""
 WITH p AS (
   SELECT season, match_id, match_date, match_stage, match_winner, team1 AS team FROM {_DIM} WHERE match_stage <> 'League'
   UNION ALL
-  SELECT season, match_id, match_date, match_stage, match_winner, team2 FROM {_DIM} WHERE match_stage <> 'League'
+  SELECT season, match_id, match_date, match_stage, match_winner, team2 FROM {_DIM}
+  WHERE match_stage <> 'League' AND team2 IS DISTINCT FROM team1
 )
 SELECT season, team, count(*) AS played, count(*) FILTER (WHERE match_winner = team) AS won,
        string_agg(match_stage, ' > ' ORDER BY match_date NULLS LAST, match_id) AS pathway
@@ -198,7 +204,7 @@ FROM p WHERE team IS NOT NULL GROUP BY season, team
 SEASON_POINTS_TABLE_SQL = f"""
 WITH r AS (
   SELECT season, match_winner, result_type, team1 AS team, team2 AS other FROM {_DIM}
-  UNION ALL SELECT season, match_winner, result_type, team2, team1 FROM {_DIM}
+  UNION ALL SELECT season, match_winner, result_type, team2, team1 FROM {_DIM} WHERE team2 IS DISTINCT FROM team1
 ), g AS (
   SELECT season, team, count(*) AS played,
          count(*) FILTER (WHERE match_winner = team) AS won,

@@ -596,13 +596,13 @@ FROM t GROUP BY match_id, innings
 
 # DuckDB has no full case folding; lower() agrees with it on names without
 # characters such as the sharp s, which is what the test tables hold.
-_FOLD_SQL = "replace(regexp_replace(trim(lower({x})), '\\\\s+', ' ', 'g'), ' ,', ',')"
+FOLD_SQL = "replace(regexp_replace(trim(lower({x})), '\\\\s+', ' ', 'g'), ' ,', ',')"
 
 NAME_VARIANTS_SQL = f"""
 WITH t AS (
   SELECT batting_team AS a, bowling_team AS b, count(*) AS n FROM deliveries GROUP BY 1, 2
 ), tf AS (
-  SELECT a, b, n, {_FOLD_SQL.format(x='a')} AS fa, {_FOLD_SQL.format(x='b')} AS fb FROM t
+  SELECT a, b, n, {FOLD_SQL.format(x='a')} AS fa, {FOLD_SQL.format(x='b')} AS fb FROM t
 ), team_rows AS (
   SELECT f AS folded_name, sum(n) AS rows FROM (
     SELECT fa AS f, n FROM tf WHERE fa IS NOT NULL
@@ -613,7 +613,7 @@ WITH t AS (
     SELECT fa AS f, a AS r FROM tf WHERE a IS NOT NULL UNION ALL SELECT fb, b FROM tf WHERE b IS NOT NULL
   ) GROUP BY f
 ), v AS (
-  SELECT venue, count(*) AS n, {_FOLD_SQL.format(x='venue')} AS f FROM deliveries
+  SELECT venue, count(*) AS n, {FOLD_SQL.format(x='venue')} AS f FROM deliveries
   WHERE venue IS NOT NULL GROUP BY venue
 )
 SELECT 'team' AS kind, folded_name, variants, CAST(rows AS BIGINT) AS rows

@@ -25,7 +25,8 @@ TEAM_COLUMNS = ("batting_team", "bowling_team")
 
 
 def _sketch(col: str, lg: int) -> F.Column:
-    return F.theta_sketch_agg(col, lg)
+    """Sketch of a column's values; as text after a mark, since sketches leave out empty strings."""
+    return F.theta_sketch_agg(F.concat(F.lit("="), F.col(col).cast("string")), lg)
 
 
 def _union_estimate(sketches: list[F.Column], lg: int) -> F.Column:

@@ -14,13 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.operators import deliveries as D
+from crease.operators import expectation as EX
 from crease.operators import matches as M
 from crease.operators import models as ML
+from crease.operators import names as N
 from crease.operators import officials as OF
+from crease.operators import opponents as OP
 from crease.operators import players as PL
 from crease.operators import playoffs as PO
 from crease.operators import pressure as P
 from crease.operators import quality as Q
+from crease.operators import race as RA
 from crease.operators import ratings as RT
 from crease.operators import scorecards as SC
 from crease.operators import scoring as S
@@ -489,3 +493,24 @@ def award_leaders(spark: SparkSession, folder: str) -> DataFrame:
 
 def fielding_summary(spark: SparkSession, folder: str) -> DataFrame:
     return OF.fielding_summary(current_dim(spark, folder), fielding(spark, folder))
+
+
+# Standard names, adjusted ratings, the playoff race and what an innings can still score.
+def standardize_names(spark: SparkSession, folder: str) -> DataFrame:
+    return N.standardize_names(raw_deliveries(spark, folder))
+
+
+def opponent_adjusted_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return OP.opponent_adjusted_ratings(current_fact(spark, folder))
+
+
+def qualification_race(spark: SparkSession, folder: str) -> DataFrame:
+    return RA.qualification_race(current_dim(spark, folder), current_fact(spark, folder))
+
+
+def expected_runs_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return EX.expected_runs_by_state(current_fact(spark, folder), current_dim(spark, folder))
+
+
+def rain_adjusted_par(spark: SparkSession, folder: str) -> DataFrame:
+    return EX.rain_adjusted_par(current_fact(spark, folder), current_dim(spark, folder))

@@ -6,8 +6,11 @@ import zipfile
 from pyspark.sql import functions as F
 
 from crease.functions import hundredths_ratio
+from crease.operators.deliveries import build_delivery_fact
+from crease.operators.matches import build_match_dimension
 from crease.schemas import RAW_COLUMNS
 from crease.sources import files
+from tests.fixtures import frame, innings_rows
 
 
 def _line(**values):
@@ -39,3 +42,23 @@ def test_rounding_is_exact_for_large_operands(spark):
     rows = [(rng.randrange(10**11, 10**13), rng.randrange(10**11, 10**13)) for _ in range(3000)] + [(1, 8), (3, 8)]
     got = spark.createDataFrame(rows, "a long, b long").select("a", "b", hundredths_ratio(F.col("a"), F.col("b"), 100).alias("r"))
     assert all(r["r"] == (2 * 10000 * r["a"] + r["b"]) // (2 * r["b"]) for r in got.collect())
+
+
+BREAKS = "Old \"Oak\"\nGround, \r\nTown\r"
+
+
+def test_text_with_line_breaks_survives_the_export(spark, tmp_path):
+    raw = frame(spark, innings_rows(1, 1, "Alpha", "Beta", 30, venue=BREAKS) + innings_rows(2, 1, "", "Beta", 12))
+    built = build_match_dimension(raw), build_delivery_fact(raw)
+    for before, after in zip(built, files.export_star_csv(spark, *built, str(tmp_path / "star"))):
+        assert sorted(map(tuple, after.collect()), key=str) == sorted(map(tuple, before.collect()), key=str)
+
+
+def test_line_breaks_in_delivery_files_are_found(spark, tmp_path):
+    raw = frame(spark, innings_rows(1, 1, "Alpha", "Beta", 30, venue=BREAKS))
+    plain = frame(spark, innings_rows(2, 1, "Alpha", "Be \"ta\"", 30))
+    for name, df in (("breaks", raw), ("plain", plain)):
+        path = str(tmp_path / name)
+        files.write_csv_folder(df, path)
+        assert files.has_quoted_breaks(spark, path) == (name == "breaks")
+        assert sorted(map(tuple, files.read_delivery_csv(spark, path).collect()), key=str) == sorted(map(tuple, df.collect()), key=str)

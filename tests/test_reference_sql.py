@@ -73,6 +73,8 @@ CASES = [
     ("crease.operators.playoffs", "knockout_dismissals", "KNOCKOUT_DISMISSALS_SQL", "fd"),
     ("crease.operators.playoffs", "star_slice", "STAR_SLICE_SQL", "fd"),
     ("crease.operators.quality", "name_variants", "NAME_VARIANTS_SQL", "raw"),
+    ("crease.operators.names", "standardize_names", "STANDARDIZE_NAMES_SQL", "raw"),
+    ("crease.operators.race", "qualification_race", "QUALIFICATION_RACE_SQL", "dimfact"),
 ]
 
 SCALES = ["sf0.001", "odd"]
