@@ -53,20 +53,38 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 
 def page_key(url: Column) -> Column:
-    """Names the page a URL asks for: host, path and query, whatever the scheme and fragment."""
-    query = F.regexp_extract(url, r"(?s)^[^#]*?(\?[^#]*)", 1)
-    return F.when(url.contains("://"), F.concat(F.lit("//"), host_of(url), path_of(url), query))
+    """Names the page a URL asks for: host, path and query, whatever the scheme and fragment.  No path is the path /."""
+    path = path_of(url)
+    return F.when(url.contains("://"), F.concat(F.lit("//"), host_of(url), F.when(path == "", "/").otherwise(path), _query(url)))
 
 
-def _absolute(link: Column, url: Column) -> Column:
-    """Resolves a link found on the page at `url`."""
+def _query(url: Column) -> Column:
+    """The query with its question mark; empty if there is none."""
+    return F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1)
+
+
+def _without_dots(path: Column) -> Column:
+    """An absolute path with its . and .. steps taken."""
+    steps = F.split(path, "/", -1)
+    step = lambda done, x: F.when(x == ".", done).when(x == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).otherwise(F.concat(done, F.array(x)))
+    taken = F.aggregate(F.slice(steps, 2, F.size(steps)), F.array().cast("array<string>"), step)
+    ends_in_folder = F.element_at(steps, -1).isin(".", "..")
+    return F.concat(F.lit("/"), F.array_join(F.when(ends_in_folder, F.concat(taken, F.array(F.lit("")))).otherwise(taken), "/"))
+
+
+def resolved(link: Column, url: Column) -> Column:
+    """The absolute URL, as browsers resolve it, of a link found on the page at `url`; null if it leads to no web page."""
+    link = F.replace(link, F.lit("&amp;"), F.lit("&"))
+    target = F.regexp_extract(link, r"(?s)^([^?#]*)", 1)
+    folder = F.regexp_replace(F.when(path_of(url) == "", "/").otherwise(path_of(url)), r"[^/]*$", "")
+    path = F.when(target.startswith("/"), _without_dots(target)).otherwise(_without_dots(F.concat(folder, target)))
     site = F.concat(F.lit("http://"), host_of(url))
     return (
-        F.when(link == "", None)
-        .when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+        F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+        .when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), None)
         .when(link.startswith("//"), F.concat(F.lit("http:"), link))
-        .when(link.startswith("/"), F.concat(site, link))
-        .otherwise(F.concat(site, F.regexp_replace(path_of(url), r"[^/]*$", ""), link))
+        .when(target != "", F.concat(site, path, _query(link)))
+        .otherwise(F.concat(site, path_of(url), F.when(link.startswith("?"), _query(link)).otherwise(_query(url))))
     )
 
 
@@ -75,7 +93,7 @@ def alias_links(pages: DataFrame, url_col: str = "url", html_col: str = "html")
     url, html = F.col(url_col), F.col(html_col)
     targets = F.array(F.regexp_extract(F.regexp_extract(html, _CANONICAL, 0), _HREF, 1), F.regexp_extract(F.regexp_extract(html, _REFRESH, 0), _REFRESH_URL, 1))
     links = pages.select(url.alias("url"), F.explode(F.filter(targets, lambda x: x != "")).alias("link"))
-    return links.select(page_key(F.col("url")).alias("a"), page_key(_absolute(F.col("link"), F.col("url"))).alias("b")).where("a <> b")
+    return links.select(page_key(F.col("url")).alias("a"), page_key(resolved(F.col("link"), F.col("url"))).alias("b")).where("a <> b")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], redirects: DataFrame | None = None, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -1,9 +1,11 @@
 """Benchmark passages, source mixing, URL verdicts and nearest neighbours."""
 
 import re
+from urllib.parse import urljoin
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from crease.llm import decontamination, mixture, neighbours, url_filter
 
@@ -122,3 +124,15 @@ def test_vectors_of_many_lengths(spark):
     for r in neighbours.nearest(table, table).collect():
         got.setdefault(r["query_id"], []).append(r["vec_id"])
     assert {q: sorted(x) for q, x in got.items()} == {q: [x for x in range(q // 100 * 100, q // 100 * 100 + 3) if x != q] for q, _ in rows}
+
+
+def test_links_resolve_as_in_browsers(spark):
+    pages = ["http://a.test", "http://shop.test/", "http://a.test/x/y?p=1#t", "http://a.test/x/y/", "https://A.test/x?u=/b/c", "http://a.test/a/b/c/d"]
+    links = ["index.html", ".net/x", "#top", "?p=2", "../z", "../../../z", "./", ".", "..", "/a/./b/../c", "//b.test/q?r", "https://c.test", "g?y=../x", "g/../h", "x?a=1&amp;b=2", "mailto:x@y.test", "a/b/"]
+    rows = [(p, x) for p in pages for x in links]
+    found = url_filter.page_key(url_filter.resolved(F.col("link"), F.col("url"))).alias("found")
+    got = {(r["url"], r["link"]): r["found"] for r in spark.createDataFrame(rows, "url string, link string").select("url", "link", found).collect()}
+    joined = spark.createDataFrame([(*r, urljoin(r[0], r[1].replace("&amp;", "&"))) for r in rows], "url string, link string, joined string")
+    want = {(r["url"], r["link"]): r["want"] for r in joined.select("url", "link", url_filter.page_key(F.col("joined")).alias("want")).collect()}
+    assert got == want
+    assert got["http://a.test", "index.html"] == "//a.test/index.html" and got["http://a.test/x/y?p=1#t", "?p=2"] == "//a.test/x/y?p=2"
