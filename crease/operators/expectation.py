@@ -19,7 +19,7 @@ OVERS, WICKETS = 20, 10
 def innings_states(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Every over of the first innings of decided matches, as the state it began in.
 
-    over_number and wickets_lost before it, the over's runs, the wickets lost
+    match_id, over_number and wickets_lost before it, the over's runs, the wickets lost
     after it, and the runs scored from that over on.
     """
     overs = (
@@ -31,7 +31,7 @@ def innings_states(fact: DataFrame, dim: DataFrame) -> DataFrame:
     order = Window.partitionBy("match_id").orderBy("over_number")
     after = F.sum("_wickets").over(order)
     later = F.sum("runs").over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    states = overs.select("over_number", (after - F.col("_wickets")).alias("wickets_lost"), "runs", after.alias("wickets_after"), later.alias("runs_to_come"))
+    states = overs.select("match_id", "over_number", (after - F.col("_wickets")).alias("wickets_lost"), "runs", after.alias("wickets_after"), later.alias("runs_to_come"))
     return states.filter(F.col("over_number").between(0, OVERS - 1) & (F.col("wickets_lost") < WICKETS))
 
 
@@ -55,6 +55,33 @@ def expected_runs_by_state(fact: DataFrame, dim: DataFrame) -> DataFrame:
     return fact.sparkSession.createDataFrame(out, "over_number int, wickets_lost int, innings_seen long, expected_runs double")
 
 
+def bowler_runs_saved(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """Runs that bowlers saved against what the state of the innings let the batting side expect.
+
+    An over saves what its state expected, less its runs and less what the state
+    after it expects, so a wicket counts by the runs it costs later.  It is
+    credited to the bowler of most of its balls; of equals, the first by code point.
+    """
+    expected = expected_runs_by_state(fact, dim).select("over_number", "wickets_lost", "expected_runs")  # at most 200 rows
+    following = expected.select((F.col("over_number") - 1).alias("over_number"), F.col("wickets_lost").alias("wickets_after"), F.col("expected_runs").alias("_next"))
+    saved = (
+        innings_states(fact, dim)
+        .join(F.broadcast(expected), ["over_number", "wickets_lost"])
+        .join(F.broadcast(following), ["over_number", "wickets_after"], "left")
+        .select("match_id", "over_number", (F.col("expected_runs") - F.col("runs") - F.coalesce("_next", F.lit(0.0))).alias("saved"))
+    )
+    bowlers = (
+        fact.filter(F.col("innings") == 1)
+        .groupBy("match_id", "over_number", "bowler")
+        .agg(F.count(F.lit(1)).alias("balls"))
+        .groupBy("match_id", "over_number")
+        .agg(F.min(F.struct(-F.col("balls"), "bowler")).getField("bowler").alias("player_name"))
+    )
+    return saved.join(bowlers, ["match_id", "over_number"]).groupBy("player_name").agg(
+        F.count(F.lit(1)).alias("overs"), F.round(F.sum("saved"), 6).alias("runs_saved")
+    )
+
+
 def monotone_surface(counts: np.ndarray, sums: np.ndarray) -> np.ndarray:
     """The values nearest to the means sums / counts that never fall along either axis; NaN where nothing was counted.
 

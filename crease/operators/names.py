@@ -1,4 +1,4 @@
-"""One standard spelling for every team and ground.
+"""One standard spelling for every team and ground, and names that may be misspelled.
 
 Spellings that fold alike (case and white space aside) belong to one name, and
 the most frequent of them is its standard.  A ground written without its city
@@ -7,6 +7,8 @@ takes the spelling of the same ground with a city.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from crease.operators.quality import FOLD_SQL, fold_name
 from crease.session import shared_dir
 
 TEAM_COLUMNS = ("batting_team", "bowling_team")
+PLAYER_COLUMNS = ("striker", "non_striker", "bowler")
 
 
 def _standards(counted: DataFrame) -> DataFrame:
@@ -87,6 +90,65 @@ def standardize_names(raw: DataFrame) -> DataFrame:
     return out.select(*raw.columns)
 
 
+def folded_names(raw: DataFrame) -> DataFrame:
+    """(kind, name, rows): every folded team, ground and player name, and the deliveries that carry it.
+
+    A delivery counts once for a name, even if several columns have it.
+    """
+    def counted(kind: str, columns: tuple[str, ...]) -> DataFrame:
+        combinations = raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("rows"))
+        folded = F.array_distinct(F.array_compact(F.array(*[F.col(f"_{c}") for c in columns])))
+        return (
+            combinations.select("rows", *[fold_name(F.col(c)).alias(f"_{c}") for c in columns])
+            .select("rows", F.explode(folded).alias("name"))
+            .groupBy(F.lit(kind).alias("kind"), "name")
+            .agg(F.sum("rows").alias("rows"))
+        )
+
+    kinds = {"team": TEAM_COLUMNS, "venue": ("venue",), "player": PLAYER_COLUMNS}
+    return reduce(DataFrame.unionByName, [counted(k, c) for k, c in kinds.items()])
+
+
+def likely_same_names(raw: DataFrame, one_in: int = 5) -> DataFrame:
+    """Pairs of names so alike that one is probably a misspelling of the other.
+
+    Their edit distance is at most one character in `one_in` of the longer name,
+    after folding case and white space.
+
+    A name with room for d edits is cut into d + 1 pieces.  Whatever the edits, one
+    piece stands unchanged in the other name, near its own place: with at most
+    as many edits before it as there are pieces before it, and after it alike.
+    Names are joined on such pieces, so only pairs that share one are compared.
+    """
+    names = folded_names(raw).withColumn("length", F.length("name")).checkpoint()
+    room = F.expr(f"length div {int(one_in)}").cast("int")
+    # Pieces of the longer name of a pair; piece k starts at k * length / (room + 1).
+    start = lambda k: F.floor(k * F.col("length") / (F.col("room") + 1)).cast("int")
+    longer = names.withColumn("room", room).filter("room > 0")
+    pieces = longer.select("kind", "length", "room", F.col("name").alias("long_name"), F.col("rows").alias("long_rows"), F.explode(F.sequence(F.lit(0), "room")).alias("k"))
+    pieces = pieces.withColumn("piece", F.substring("long_name", start(F.col("k")) + 1, start(F.col("k") + 1) - start(F.col("k"))))
+    # Substrings of the other name where a piece can stand, for each length that longer names have.
+    lengths = longer.select("kind", "length", "room").distinct()
+    other = names.select("kind", F.col("name").alias("short_name"), F.col("rows").alias("short_rows"), F.col("length").alias("own"))
+    spots = other.join(lengths, "kind").filter((F.col("length") >= F.col("own")) & (F.col("length") - F.col("own") <= F.col("room")))
+    spots = spots.withColumn("k", F.explode(F.sequence(F.lit(0), "room"))).withColumn("size", start(F.col("k") + 1) - start(F.col("k")))
+    shift, after = F.col("own") - F.col("length"), F.col("room") - F.col("k")
+    first = F.greatest(F.lit(0), start(F.col("k")) - F.col("k"), start(F.col("k")) + shift - after)
+    last = F.least(F.col("own") - F.col("size"), start(F.col("k")) + F.col("k"), start(F.col("k")) + shift + after)
+    spots = spots.withColumn("at", F.explode(F.when(first <= last, F.sequence(first, last))))
+    spots = spots.withColumn("piece", F.substring("short_name", F.col("at") + 1, F.col("size"))).drop("at", "size", "own", "room")
+    met = pieces.join(spots, ["kind", "length", "k", "piece"]).filter(
+        (F.length("short_name") < F.col("length")) | (F.col("short_name") < F.col("long_name"))
+    )
+    near = met.withColumn("distance", F.levenshtein("short_name", "long_name")).filter("distance <= room")
+    swapped = F.col("short_name") > F.col("long_name")
+    pick = lambda x, y: F.when(swapped, F.col(x)).otherwise(F.col(y))
+    return near.select(
+        "kind", pick("long_name", "short_name").alias("name_a"), pick("short_name", "long_name").alias("name_b"), "distance",
+        pick("long_rows", "short_rows").alias("rows_a"), pick("short_rows", "long_rows").alias("rows_b"),
+    ).distinct()
+
+
 STANDARDIZE_NAMES_SQL = f"""
 WITH s AS (
   SELECT 'team' AS kind, batting_team AS spelling FROM deliveries

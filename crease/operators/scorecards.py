@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.functions import innings_runs
+from crease.functions import innings_runs, utc_date
+from crease.schemas import RAW_COLUMNS
 
 SCORECARD_COLUMNS = ["match_id", "innings", "batting_team", "runs", "wickets", "overs", "published_at"]
 
@@ -73,6 +74,58 @@ def reconcile_runs(raw: DataFrame, scorecards: DataFrame) -> DataFrame:
     )
 
 
+def scorecard_as_of_load(raw: DataFrame, scorecards: DataFrame) -> DataFrame:
+    """Innings totals of every match file load beside the scorecard in force when it was loaded.
+
+    Exact repeats collapse within a load.  Of scorecards published at the same
+    time, the one with more runs holds, as in `latest_scorecards`.
+
+    Only the newest scorecard of each innings and day is carried forward to later
+    days, and a load meets single scorecards of its own day alone.  So no task
+    sorts all loads and scorecards of a match, however often it is published.
+    """
+    keys = ["match_id", "innings", "day"]
+    loads = (
+        raw.filter(F.col("match_id").isNotNull())
+        .select(*RAW_COLUMNS)
+        .distinct()
+        .groupBy("match_id", "source_file", "loaded_at", "innings")
+        .agg(innings_runs(F.sum("runs_off_bat"), F.sum("extras")).cast("long").alias("load_runs"))
+        .withColumn("day", utc_date(F.col("loaded_at")))
+    )
+    published = (
+        scorecards.groupBy("match_id", "innings", "published_at")
+        .agg(F.max("runs").alias("runs"))
+        .select("match_id", "innings", utc_date(F.col("published_at")).alias("day"), F.struct("published_at", "runs").alias("card"))
+    )
+    daily = published.groupBy(*keys).agg(F.max("card").alias("card"))
+    asked = loads.select(*keys, F.lit(None).cast(daily.schema["card"].dataType).alias("card")).distinct()
+    before = Window.partitionBy("match_id", "innings").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        daily.unionByName(asked)
+        .groupBy(*keys)
+        .agg(F.max("card").alias("card"))
+        .select(*keys, F.max("card").over(before).alias("earlier"))
+    )
+    same_day = (
+        loads.select(*keys, "loaded_at").distinct()
+        .join(published, keys)
+        .filter(F.col("card.published_at") <= F.col("loaded_at"))
+        .groupBy(*keys, "loaded_at")
+        .agg(F.max("card").alias("today"))
+    )
+    card = F.coalesce("today", "earlier")
+    return (
+        loads.join(carried, keys, "left")
+        .join(same_day, [*keys, "loaded_at"], "left")
+        .select(
+            "match_id", "source_file", "loaded_at", "innings", "load_runs",
+            card["runs"].alias("scorecard_runs"), card["published_at"].alias("published_at"),
+            (F.col("load_runs") - card["runs"]).alias("leakage"),
+        )
+    )
+
+
 LATEST_SCORECARDS_SQL = """
 SELECT match_id, innings, batting_team, runs, wickets, overs, published_at FROM (
   SELECT *, row_number() OVER (PARTITION BY match_id, innings
@@ -81,6 +134,20 @@ SELECT match_id, innings, batting_team, runs, wickets, overs, published_at FROM
   FROM scorecards) WHERE r = 1
 """
 
+SCORECARD_AS_OF_LOAD_SQL = """
+WITH l AS (
+  SELECT match_id, source_file, loaded_at, innings,
+         CAST(coalesce(sum(runs_off_bat), 0) + coalesce(sum(extras), 0) AS BIGINT) AS load_runs
+  FROM (SELECT DISTINCT * FROM deliveries WHERE match_id IS NOT NULL)
+  GROUP BY match_id, source_file, loaded_at, innings
+)
+SELECT l.*, s.runs AS scorecard_runs, s.published_at, load_runs - s.runs AS leakage
+FROM l LEFT JOIN scorecards AS s
+  ON s.match_id = l.match_id AND s.innings = l.innings AND s.published_at <= l.loaded_at
+QUALIFY row_number() OVER (PARTITION BY l.match_id, source_file, loaded_at, l.innings
+                           ORDER BY s.published_at DESC, s.runs DESC) = 1
+"""
+
 DUPLICATE_SCORECARD_KEYS_SQL = """
 SELECT match_id, innings, count(*) AS copies FROM scorecards
 GROUP BY match_id, innings HAVING count(*) > 1

@@ -24,7 +24,7 @@ PLAYER_COLUMNS = ("striker", "non_striker", "bowler")
 TEAM_COLUMNS = ("batting_team", "bowling_team")
 
 
-def _sketch(col: str, lg: int) -> F.Column:
+def sketch(col: str, lg: int) -> F.Column:
     """Sketch of a column's values; as text after a mark, since sketches leave out empty strings."""
     return F.theta_sketch_agg(F.concat(F.lit("="), F.col(col).cast("string")), lg)
 
@@ -45,9 +45,9 @@ def approx_dataset_counts(raw: DataFrame, lg_nominal_entries: int = LG_NOMINAL_E
     lg = lg_nominal_entries
     sketches = raw.agg(
         F.count(F.lit(1)).alias("rows"),
-        _sketch("match_id", lg).alias("_m"),
-        _sketch("venue", lg).alias("_v"),
-        *[_sketch(c, lg).alias(f"_p{i}") for i, c in enumerate(PLAYER_COLUMNS)],
+        sketch("match_id", lg).alias("_m"),
+        sketch("venue", lg).alias("_v"),
+        *[sketch(c, lg).alias(f"_p{i}") for i, c in enumerate(PLAYER_COLUMNS)],
     )
     return sketches.select(
         "rows",
@@ -63,8 +63,8 @@ def approx_distinct_players_by_season(
     """Sketched distinct players and teams per season of the delivery fact."""
     lg = lg_nominal_entries
     g = fact.groupBy("season").agg(
-        *[_sketch(c, lg).alias(f"_p{i}") for i, c in enumerate(PLAYER_COLUMNS)],
-        *[_sketch(c, lg).alias(f"_t{i}") for i, c in enumerate(TEAM_COLUMNS)],
+        *[sketch(c, lg).alias(f"_p{i}") for i, c in enumerate(PLAYER_COLUMNS)],
+        *[sketch(c, lg).alias(f"_t{i}") for i, c in enumerate(TEAM_COLUMNS)],
     )
     return g.select(
         "season",

@@ -9,6 +9,7 @@ once and prunes what the report does not read.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from crease.operators import pressure as P
 from crease.operators import quality as Q
 from crease.operators import race as RA
 from crease.operators import ratings as RT
+from crease.operators import retention as RE
 from crease.operators import scorecards as SC
 from crease.operators import scoring as S
 from crease.operators import sketches as SK
@@ -514,3 +516,26 @@ def expected_runs_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def rain_adjusted_par(spark: SparkSession, folder: str) -> DataFrame:
     return EX.rain_adjusted_par(current_fact(spark, folder), current_dim(spark, folder))
+
+
+def batter_form(spark: SparkSession, folder: str) -> DataFrame:
+    return PL.batter_form(current_fact(spark, folder))
+
+
+def bowler_runs_saved(spark: SparkSession, folder: str) -> DataFrame:
+    return EX.bowler_runs_saved(current_fact(spark, folder), current_dim(spark, folder))
+
+
+# Misspelled names, scorecards at load time and returning players.
+def likely_same_names(spark: SparkSession, folder: str) -> DataFrame:
+    return N.likely_same_names(raw_deliveries(spark, folder))
+
+
+def scorecard_as_of_load(spark: SparkSession, folder: str) -> DataFrame:
+    return SC.scorecard_as_of_load(raw_deliveries(spark, folder), scorecards(spark, folder))
+
+
+def season_player_retention(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Adds the folder's new load days to the summaries stored in `database`, and answers from them."""
+    database = database or f"crease_retention_{uuid.uuid4().hex[:10]}"
+    return RE.season_player_retention(spark, RE.add_player_summaries(raw_deliveries(spark, folder), database))

@@ -95,3 +95,32 @@ def test_par_follows_resources(spark):
         overs = max(120 - sum(n for over, n in legal.get(r["match_id"], {}).items() if over <= r["over_number"]), 0) / 6
         value = np.interp(overs, range(21), left[:, min(r["wickets_lost"], 10)])
         assert r["par_score"] == pytest.approx(scores[r["match_id"]] * (1 - value / left[20, 0]))
+
+
+def test_runs_saved_add_up_to_nothing_and_follow_the_states(spark):
+    fact = build_delivery_fact(read_deliveries(spark, data_dir("odd") + "/deliveries.parquet"))
+    dim = build_match_dimension(read_deliveries(spark, data_dir("odd") + "/deliveries.parquet"))
+    expected = {(r[0], r[1]): r[3] for r in expectation.expected_runs_by_state(fact, dim).collect()}
+    decided = {r["match_id"] for r in dim.collect() if r["result_type"] != "no_result"}
+    overs = {}
+    for r in fact.filter("innings = 1").collect():
+        if r["match_id"] in decided:
+            overs.setdefault(r["match_id"], {}).setdefault(r["over_number"], []).append(r)
+    want = {}
+    for played in overs.values():
+        lost = 0
+        for over in sorted(played):
+            balls = played[over]
+            after = lost + sum(r["wicket_type"] is not None for r in balls)
+            if (over, lost) in expected:
+                names = [r["bowler"] for r in balls]
+                bowler = min(names, key=lambda x: (-names.count(x), x))
+                runs = sum((r["runs_off_bat"] or 0) + (r["extras"] or 0) for r in balls)
+                credit = want.setdefault(bowler, [0, 0.0])
+                credit[0] += 1
+                credit[1] += expected[over, lost] - runs - expected.get((over + 1, after), 0.0)
+            lost = after
+    got = {r["player_name"]: r for r in expectation.bowler_runs_saved(fact, dim).collect()}
+    assert {k: r["overs"] for k, r in got.items()} == {k: v[0] for k, v in want.items()}
+    assert all(got[k]["runs_saved"] == pytest.approx(v[1], abs=1e-5) for k, v in want.items())
+    assert sum(r["runs_saved"] for r in got.values()) == pytest.approx(0, abs=1e-3)

@@ -40,6 +40,8 @@ CASES = [
     ("crease.operators.scorecards", "duplicate_scorecard_keys", "DUPLICATE_SCORECARD_KEYS_SQL", "sc"),
     ("crease.operators.scorecards", "orphan_scorecards", "ORPHAN_SCORECARDS_SQL", "scraw"),
     ("crease.operators.scorecards", "reconcile_runs", "RECONCILE_RUNS_SQL", "rawsc"),
+    ("crease.operators.scorecards", "scorecard_as_of_load", "SCORECARD_AS_OF_LOAD_SQL", "rawsc"),
+    ("crease.operators.players", "batter_form", "BATTER_FORM_SQL", "fact"),
     ("crease.operators.versions", "current_match_versions", "CURRENT_MATCH_VERSIONS_SQL", "raw"),
     ("crease.operators.versions", "reissued_match_changes", "REISSUED_MATCH_CHANGES_SQL", "raw"),
     ("crease.operators.scoring", "over_velocity", "OVER_VELOCITY_SQL", "fact"),
