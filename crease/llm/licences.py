@@ -2,18 +2,18 @@
 
 A logistic regression over sparse word n-grams, trained here on sample notices
 and on look-alikes that are none, names the licence family of a line.  The line
-must then share enough words with a template of that family; else it is read
+must then share enough word pairs with a template of that family; else it is read
 together with the lines its notice is wrapped over, and if that does not settle
 it either, its licence is unknown.
 """
 
 from __future__ import annotations
 
-import math
 import re
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +28,7 @@ TEMPLATES = {
         "Apache License",
         "Apache Software License",
         "SPDX-License-Identifier: Apache-2.0",
+        "SPDX-License-Identifier: Apache",
         "License: Apache-2.0",
         "Licensed under Apache 2.0",
     ],
@@ -46,6 +47,7 @@ TEMPLATES = {
         "You can redistribute it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "Released under the GPL license",
         "GNU General Public License",
+        "SPDX-License-Identifier: GPL",
         "GNU Lesser General Public License",
         "GNU Affero General Public License",
         "General Public License version 2",
@@ -71,6 +73,7 @@ TEMPLATES = {
         "BSD 2-Clause License",
         "BSD-style license",
         "SPDX-License-Identifier: BSD-3-Clause",
+        "SPDX-License-Identifier: BSD",
         "License: BSD",
         "Licensed under BSD",
     ],
@@ -81,6 +84,7 @@ TEMPLATES = {
         "Creative Commons Attribution 4.0 International",
         "Creative Commons License",
         "SPDX-License-Identifier: CC-BY-4.0",
+        "SPDX-License-Identifier: CC",
         "SPDX-License-Identifier: CC0-1.0",
         "License: CC BY",
         "License: CC0",
@@ -91,6 +95,39 @@ TEMPLATES = {
     "proprietary": ["All rights reserved", "Copyright. All rights reserved", "Copyright by the author, all rights reserved worldwide", "Proprietary license", "License: Proprietary"],
 }
 
+#: Names of licences, and sentences that place a text under one of them.
+NAMES = {
+    "apache": ["Apache License", "Apache License, Version 2.0", "Apache 2.0 license", "Apache Software License 2.0"],
+    "mit": ["MIT License", "MIT license (Expat)", "MIT/X11 license"],
+    "gpl": ["GNU General Public License", "GNU GPL", "GPL license", "GPLv3 license", "GNU General Public License version 2 or later"],
+    "bsd": ["BSD License", "BSD 3-Clause License", "two-clause BSD license", "New BSD License"],
+    "creative_commons": ["Creative Commons License", "CC BY 4.0 license", "Creative Commons Attribution-ShareAlike 3.0 License", "CC0 1.0 dedication"],
+    UNKNOWN: ["Mozilla Public License", "ISC license", "Eclipse Public License 2.0", "Boost Software License", "license of the city council"],
+}
+GRANTS = [
+    "Distributed under the terms of the {}",
+    "This software is released under the {}",
+    "The source code is available under the {}; see the file LICENSE",
+    "Copyright 2019 the authors, {}",
+    "All files are subject to the {}",
+    "The {} applies to this document",
+]
+
+#: Sentences that license no text, whoever they speak of.
+ORDINARY = [
+    "The {} license plate was stolen",
+    "She got a {} license plate for her car",
+    "A {} member needs a fishing license",
+    "He left {} and lost his driving license",
+    "The {} office asked for permission to build",
+    "The {} team reserved all rooms",
+    "A {} pilot must renew the license every year",
+    "The {} restaurant has no license to sell wine",
+    "The {} museum holds the copyright of the picture",
+    "Without a license the {} shop had to close",
+]
+SUBJECTS = ["Apache", "MIT", "GNU", "BSD", "GPL", "Creative Commons", "city"]
+
 #: Sentences with the words of a notice that license nothing, and notices of licences outside these families.
 LOOKALIKES = [
     "A driving license is required for this job",
@@ -127,38 +164,60 @@ def _ngrams(words: list[str]) -> set[str]:
     return {*words, *map(" ".join, zip(words, words[1:])), *map(" ".join, zip(words, words[1:], words[2:]))}
 
 
-def train(epochs: int = 400, rate: float = 0.5, shrink: float = 0.002) -> tuple[dict[str, dict[str, float]], float]:
+def _samples() -> list[tuple[list[str], str]]:
+    """(n-grams with a licence word, family) of every text to learn from."""
+    texts = [(t, family) for family, own in TEMPLATES.items() for t in own]
+    texts += [(grant.format(name), family) for family, names in NAMES.items() for name in names for grant in GRANTS]
+    texts += [(t, UNKNOWN) for t in LOOKALIKES]
+    texts += [(t.format(who), UNKNOWN) for t in ORDINARY for who in SUBJECTS]
+    return [(sorted(g for g in _ngrams(_words(t)) if any(s in g for s in STEMS)), family) for t, family in texts]
+
+
+def _fit(held: np.ndarray, truth: np.ndarray, steps: int, rate: float, shrink: float) -> np.ndarray:
+    """Softmax weights, n-grams by families with the bias first; all but the bias shrink towards zero.
+
+    Rare n-grams take longer steps, as few samples speak for them.
+    """
+    weights = np.zeros((held.shape[1], truth.shape[1]))
+    rates = rate / np.sqrt(np.maximum(held.mean(axis=0), 1 / len(held)))[:, None]
+    for _ in range(steps):
+        weights -= rates * (held.T @ (_chances(held @ weights) - truth)) / len(held)
+        weights[1:] = np.sign(weights[1:]) * np.maximum(np.abs(weights[1:]) - rates[1:] * shrink, 0)
+    return weights
+
+
+def _chances(scores: np.ndarray) -> np.ndarray:
+    powers = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return powers / powers.sum(axis=1, keepdims=True)
+
+
+@cache
+def train(steps: int = 600, rate: float = 0.6, shrink: float = 0.0001, folds: int = 5) -> tuple[dict[str, dict[str, float]], float]:
     """Weights by family and n-gram, and the least probability that names a family.
 
-    Weights are shrunk towards zero in every epoch and small ones dropped.  The
-    least probability lies half-way between the surest look-alike and the least
-    sure notice, when each is scored by the finished model.
+    The least probability is the one with the fewest errors on samples that the
+    model scoring them has not seen: each fold is scored by a model of the others.
     """
-    samples = [(_ngrams(_words(t)), family) for family, texts in TEMPLATES.items() for t in texts]
-    samples += [(_ngrams(_words(t)), UNKNOWN) for t in LOOKALIKES]
-    samples = [(sorted(g for g in grams if any(s in g for s in STEMS)), y) for grams, y in samples]
-    weights = {y: dict.fromkeys(["", *sorted({g for grams, _ in samples for g in grams})], 0.0) for y in [*TEMPLATES, UNKNOWN]}
-    weights[UNKNOWN][""] = 1.0
-
-    def chances(grams: list[str]) -> dict[str, float]:
-        scores = {y: math.exp(w[""] + sum(w.get(g, 0.0) for g in grams)) for y, w in weights.items()}
-        total = sum(scores.values())
-        return {y: s / total for y, s in scores.items()}
-
-    for _ in range(epochs):
-        for grams, truth in samples:
-            for y, p in chances(grams).items():
-                step = rate * ((y == truth) - p) / math.sqrt(len(grams) + 1)
-                for g in grams:
-                    weights[y][g] += step
-        for w in weights.values():
-            for g in w:
-                if g:
-                    w[g] = math.copysign(max(abs(w[g]) - shrink, 0.0), w[g])
-    weights = {y: {g: round(v, 4) for g, v in w.items() if not g or abs(v) > 0.05} for y, w in weights.items()}
-    lowest = min(chances(grams)[y] for grams, y in samples if y != UNKNOWN)
-    highest = max(1 - chances(grams)[UNKNOWN] for grams, y in samples if y == UNKNOWN)
-    return weights, (lowest + highest) / 2
+    samples, families = _samples(), [*TEMPLATES, UNKNOWN]
+    grams = ["", *sorted({g for own, _ in samples for g in own})]
+    place = {g: k for k, g in enumerate(grams)}
+    held = np.zeros((len(samples), len(grams)))
+    held[:, 0] = 1
+    for row, (own, _) in zip(held, samples):
+        row[[place[g] for g in own]] = 1
+    truth = np.array([[family == y for y in families] for _, family in samples], float)
+    fold = np.arange(len(samples)) % folds
+    unseen = np.zeros_like(truth)
+    for k in range(folds):
+        unseen[fold == k] = _chances(held[fold == k] @ _fit(held[fold != k], truth[fold != k], steps, rate, shrink))
+    best, right = unseen[:, :-1].max(axis=1), unseen[:, :-1].argmax(axis=1) == truth.argmax(axis=1)
+    # A sure answer is an error unless its family is right; an unsure one is an error for every notice.
+    levels = np.linspace(0.3, 0.95, 66)
+    errors = [np.sum((best >= x) & ~right) + np.sum((best < x) & (truth[:, -1] == 0)) for x in levels]
+    fewest = levels[np.array(errors) == min(errors)]
+    weights = _fit(held, truth, steps, rate, shrink).round(4)
+    table = {y: {g: float(v) for g, v in zip(grams, weights[:, k]) if not g or abs(v) > 0.05} for k, y in enumerate(families)}
+    return table, float(fewest[len(fewest) // 2])
 
 
 def _any_stem(text: Column) -> Column:
@@ -199,8 +258,8 @@ def scan_licences(docs: DataFrame, overlap: float = 0.6, id_col: str = "doc_id",
     """(doc_id, paragraph, family, probability, overlap): every paragraph that speaks of a licence.
 
     Paragraphs are lines, counted from 0.  A line is settled if the model is sure
-    of its family and it has at least `overlap` of the words of a template of
-    the family.  One that is not, but begins or ends within a phrase of a
+    of its family and it has at least `overlap` of the pairs of neighbouring words
+    of a template of the family.  One that is not, but begins or ends within a phrase of a
     template, is judged with the lines before and after that the phrase runs
     over.  `family` is `unknown` if neither settles it.  Paragraphs without any
     licence word, and null and empty texts, give no row.
@@ -210,27 +269,30 @@ def scan_licences(docs: DataFrame, overlap: float = 0.6, id_col: str = "doc_id",
     texts = docs.select(F.col(id_col).alias("doc_id"), text.alias("text")).where(_any_stem(F.translate("text", "-\n\r", "  ")))
     vocabulary = sorted({g for w in weights.values() for g in w if g})
 
-    def grams(column: str) -> Column:
+    def runs(column: str, n: int) -> Column:
         words = F.col(f"{column}_words")
-        runs = lambda n: F.transform(words, lambda _, k: F.array_join(F.slice(words, k + 1, n), " "))
-        return F.array_intersect(F.concat(words, runs(2), runs(3)), F.array(*map(F.lit, vocabulary)))
+        return F.transform(words, lambda _, k: F.array_join(F.slice(words, k + 1, n), " "))
+
+    def grams(column: str) -> Column:
+        return F.array_intersect(F.concat(f"{column}_words", f"{column}_pairs", runs(column, 3)), F.array(*map(F.lit, vocabulary)))
 
     def score(table: dict[str, float], known: str) -> Column:
         values = F.create_map(*[F.lit(x) for g, v in table.items() if g for x in (g, v)])
         return F.exp(F.aggregate(known, F.lit(table[""]), lambda total, g: total + F.coalesce(values[g], F.lit(0.0))))
 
-    def shared(template: str, words: str) -> Column:
-        own = sorted(set(_words(template)))
-        return F.size(F.array_intersect(words, F.array(*map(F.lit, own)))) / F.lit(float(len(own)))
+    def shared(template: str, pairs: str) -> Column:
+        words = _words(template)
+        own = sorted(set(map(" ".join, zip(words, words[1:]))))
+        return F.size(F.array_intersect(pairs, F.array(*map(F.lit, own)))) / F.lit(float(len(own)))
 
     judged = _lines(texts)
     for c in ("line", "wrapped"):
-        judged = judged.withColumn(f"{c}_words", F.split(c, " ")).withColumn(f"{c}_grams", grams(c))
+        judged = judged.withColumn(f"{c}_words", F.split(c, " ")).withColumn(f"{c}_pairs", runs(c, 2)).withColumn(f"{c}_grams", grams(c))
         judged = judged.withColumns({f"{c}_{y}": score(w, f"{c}_grams") for y, w in weights.items()})
         total = reduce(lambda a, b: a + b, [F.col(f"{c}_{y}") for y in weights])
         best = F.greatest(*[F.struct((F.col(f"{c}_{y}") / total).alias("probability"), F.lit(y).alias("family")) for y in TEMPLATES])
         judged = judged.withColumn(f"{c}_best", best)
-        most = reduce(lambda rest, y: F.when(F.col(f"{c}_best.family") == y, F.greatest(F.lit(0.0), *[shared(t, f"{c}_words") for t in TEMPLATES[y]])).otherwise(rest), TEMPLATES, F.lit(0.0))
+        most = reduce(lambda rest, y: F.when(F.col(f"{c}_best.family") == y, F.greatest(F.lit(0.0), *[shared(t, f"{c}_pairs") for t in TEMPLATES[y]])).otherwise(rest), TEMPLATES, F.lit(0.0))
         judged = judged.withColumn(f"{c}_overlap", most)
     sure = {c: F.col(c).isNotNull() & (F.col(f"{c}_best.probability") >= least) & (F.col(f"{c}_overlap") >= overlap) for c in ("line", "wrapped")}
     pick = lambda x: F.when(~sure["line"] & sure["wrapped"], F.col(f"wrapped_{x}")).otherwise(F.col(f"line_{x}"))

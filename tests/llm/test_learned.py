@@ -84,3 +84,38 @@ def test_short_and_wrapped_licence_notices(spark):
     for r in licences.scan_licences(docs).collect():
         got[r["doc_id"]][r["paragraph"]] = r["family"]
     assert [(t, got[k]) for k, (t, _) in enumerate(cases)] == cases
+
+
+def test_licence_precision_and_recall_on_unseen_lines(spark):
+    # Made-up lines, none of which the model learns from.
+    notices = {
+        "apache": ["You may use this module under the Apache License 2.0.", "apache license v2, see NOTICE", "The library is published under Apache License terms"],
+        "mit": ["This package is free software (MIT License)", "Code: MIT license, text: see below", "Our tools are offered under the MIT license"],
+        "gpl": ["This program is covered by the GNU General Public License", "It may be copied under the GNU General Public License v3+", "Free software under the GNU GPL"],
+        "bsd": ["The driver carries a 3-clause BSD license", "Provided under the BSD license by its authors", "Use of this source code is governed by a BSD-style license"],
+        "creative_commons": ["Photo by the author, CC BY 4.0", "Text shared under a Creative Commons License", "Images: CC BY-SA 3.0"],
+        "proprietary": ["(c) 2018 Example Press. All rights reserved.", "No part may be copied; all rights reserved"],
+    }
+    ordinary = [
+        "Apache tribe members need a fishing license",
+        "The university awarded him a BSD license plate",
+        "An MIT professor lost his driving license",
+        "The gnu needs no hunting license",
+        "The Apache helicopter crew had permission to land",
+        "Her licence to practise law was renewed",
+        "All seats were reserved and the rights sold",
+        "The commons were open to creative people with a license",
+        "Copyright law protects authors",
+        "They ran a bar without a liquor license",
+        "Released under the Mozilla Public License",
+        "The band asked MIT for permission to play",
+    ]
+    cases = [(t, family) for family, texts in notices.items() for t in texts] + [(t, "unknown") for t in ordinary]
+    docs = spark.createDataFrame([(k, t) for k, (t, _) in enumerate(cases)], "doc_id long, text string")
+    got = {r["doc_id"]: r["family"] for r in licences.scan_licences(docs).collect()}
+    answers = [(t, family, got.get(k, "unknown")) for k, (t, family) in enumerate(cases)]
+    named = [a for a in answers if a[2] != "unknown"]
+    right = [a for a in named if a[1] == a[2]]
+    wrong = [a for a in answers if a[1] != a[2]]
+    assert answers[-12][2] == answers[-11][2] == "unknown", wrong
+    assert len(right) >= 0.95 * len(named) and len(right) >= 0.9 * (len(cases) - len(ordinary)), wrong
