@@ -221,7 +221,8 @@ def train(steps: int = 600, rate: float = 0.6, shrink: float = 0.0001, folds: in
 
 
 def _any_stem(text: Column) -> Column:
-    return reduce(or_, [text.contains(s) for s in STEMS])
+    """Whether `text` holds a stem; as an array element, `text` is worked out once and not for each stem."""
+    return F.exists(F.array(text), lambda x: reduce(or_, [x.contains(s) for s in STEMS]))
 
 
 def _seams() -> list[str]:
@@ -266,7 +267,8 @@ def scan_licences(docs: DataFrame, overlap: float = 0.6, id_col: str = "doc_id",
     """
     weights, least = train()
     text = F.lower(F.col(text_col).cast("string"))
-    texts = docs.select(F.col(id_col).alias("doc_id"), text.alias("text")).where(_any_stem(F.translate("text", "-\n\r", "  ")))
+    spaced = reduce(lambda x, mark: F.replace(x, F.lit(mark), F.lit(" ")), "-\n\r", F.col("text"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), text.alias("text")).where(_any_stem(spaced))
     vocabulary = sorted({g for w in weights.values() for g in w if g})
 
     def runs(column: str, n: int) -> Column:
@@ -274,7 +276,7 @@ def scan_licences(docs: DataFrame, overlap: float = 0.6, id_col: str = "doc_id",
         return F.transform(words, lambda _, k: F.array_join(F.slice(words, k + 1, n), " "))
 
     def grams(column: str) -> Column:
-        return F.array_intersect(F.concat(f"{column}_words", f"{column}_pairs", runs(column, 3)), F.array(*map(F.lit, vocabulary)))
+        return F.array_distinct(F.filter(F.concat(f"{column}_words", f"{column}_pairs", runs(column, 3)), lambda gram: gram.isin(vocabulary)))
 
     def score(table: dict[str, float], known: str) -> Column:
         values = F.create_map(*[F.lit(x) for g, v in table.items() if g for x in (g, v)])
