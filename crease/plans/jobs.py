@@ -14,8 +14,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.operators import cards as CA
 from crease.operators import deliveries as D
 from crease.operators import expectation as EX
+from crease.operators import history as H
 from crease.operators import matches as M
 from crease.operators import models as ML
 from crease.operators import names as N
@@ -539,3 +541,11 @@ def season_player_retention(spark: SparkSession, folder: str, database: str | No
     """Adds the folder's new load days to the summaries stored in `database`, and answers from them."""
     database = database or f"crease_retention_{uuid.uuid4().hex[:10]}"
     return RE.season_player_retention(spark, RE.add_player_summaries(raw_deliveries(spark, folder), database))
+
+
+def match_scorecards(spark: SparkSession, folder: str) -> DataFrame:
+    return CA.match_scorecards(current_fact(spark, folder), fielding(spark, folder))
+
+
+def match_history(spark: SparkSession, folder: str) -> DataFrame:
+    return H.match_history(raw_deliveries(spark, folder), match_removals(spark, folder))
