@@ -119,13 +119,14 @@ class Hits(NamedTuple):
     """Matches in a piece of text: `words` and `places` hold where each row begins among its words and in `hit`.
 
     `hit` lists the positions, within their rows, of all words in a match, and
-    `found` and `rows` the window and the row of each match.
+    `found`, `at` and `rows` the window, the first word and the row of each match.
     """
 
     words: np.ndarray
     places: np.ndarray
     hit: np.ndarray
     found: np.ndarray
+    at: np.ndarray
     rows: np.ndarray
 
 
@@ -142,7 +143,29 @@ def _hits(batches: Iterator[pa.RecordBatch], text_col: str, windows: Windows, wi
         np.add.at(step, at + lengths, -1)
         hit = np.flatnonzero(np.cumsum(step)[:-1] > 0)
         hit_rows = np.searchsorted(hit, first)
-        yield rows, Hits(first, hit_rows, hit - np.repeat(first[:-1], np.diff(hit_rows)), found, row)
+        yield rows, Hits(first, hit_rows, hit - np.repeat(first[:-1], np.diff(hit_rows)), found, at, row)
+
+
+def _longest(windows: Windows, hits: Hits) -> tuple[np.ndarray, ...]:
+    """(row, start, end, item, start in the item) of every longest verbatim match, by row and start.
+
+    Windows that follow each other both in a text and in an item are one match.
+    """
+    shift, item = hits.at - windows.starts[hits.found], windows.items[hits.found]
+    order = np.lexsort((hits.at, shift, item, hits.rows))
+    found, at = hits.found[order], hits.at[order]
+    fresh = np.ones(len(at) + 1, bool)
+    fresh[1:-1] = np.diff(at) != 1
+    for x in (shift, item, hits.rows):
+        fresh[1:-1] |= np.diff(x[order]) != 0
+    edges = np.flatnonzero(fresh)
+    first, last = edges[:-1], edges[1:] - 1
+    row, item = hits.rows[order][first], item[order][first]
+    begin = hits.words[row]
+    inside = windows.starts[found[first]] - windows.starts[np.searchsorted(windows.items, item)]
+    matches = row, at[first] - begin, at[last] + windows.lengths[found[last]] - begin, item, inside
+    by_place = np.lexsort((inside, item, matches[1], row))
+    return tuple(x[by_place] for x in matches)
 
 
 def _search(batches: Iterator[pa.RecordBatch], shared, window: int) -> Iterator[pa.RecordBatch]:
@@ -152,14 +175,18 @@ def _search(batches: Iterator[pa.RecordBatch], shared, window: int) -> Iterator[
         item_rows = np.searchsorted(pairs, np.arange(rows.num_rows + 1) * len(windows.names))
         names = [windows.names[k] for k in (pairs % max(len(windows.names), 1)).tolist()]
         keys = [c for c in rows.schema.names if c != "text"]
+        row, start, end, item, inside = _longest(windows, hits)
+        named = pa.array([windows.names[k] for k in item.tolist()], pa.string())
+        matches = pa.StructArray.from_arrays([*map(pa.array, (start, end)), named, pa.array(inside)], ["start", "end", "item", "item_start"])
         yield pa.record_batch(
             [
                 *map(rows.column, keys),
                 pa.array(np.diff(hits.words)),
                 pa.ListArray.from_arrays(pa.array(hits.places, pa.int32()), pa.array(hits.hit, pa.int64())),
                 pa.ListArray.from_arrays(pa.array(item_rows, pa.int32()), pa.array(names, pa.string())),
+                pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(rows.num_rows + 1)), pa.int32()), matches),
             ],
-            [*keys, "n_words", "hit", "items"],
+            [*keys, "n_words", "hit", "items", "matches"],
         )
 
 
@@ -176,7 +203,10 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str, limit: int) -> I
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """(doc_id, n_words, hit, items): word positions in benchmark passages and the items they come from.
+    """(doc_id, n_words, hit, items, matches): word positions in benchmark passages and the items they come from.
+
+    `matches` holds every longest verbatim match: its first word and the word
+    after its last, counted from 0, its item, and where it begins in the item.
 
     Words are runs of digits, letters and characters beyond ASCII, with A-Z
     lower-cased.  A passage is `window` consecutive words of an item, or the
@@ -187,18 +217,18 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_c
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    schema = f"doc_id {docs.schema[id_col].dataType.simpleString()}, n_words long, hit array<long>, items array<string>"
+    schema = f"doc_id {docs.schema[id_col].dataType.simpleString()}, n_words long, hit array<long>, items array<string>, matches array<struct<start: long, end: long, item: string, item_start: long>>"
     shared = [spark.sparkContext.broadcast(windows_of(b, window)) for b in _blocks(benchmark, item_col, item_text_col, block_bytes)]
     if len(shared) == 1:
         return texts.mapInArrow(partial(_search, shared=shared[0], window=window), schema)
     texts = stored(texts.select(F.monotonically_increasing_id().alias("row"), "*"))
     passes = [texts.mapInArrow(partial(_search, shared=block, window=window), f"row long, {schema}") for block in shared]
     merged = lambda c: F.array_distinct(F.flatten(F.collect_list(c))).alias(c)
-    return reduce(DataFrame.unionAll, passes).groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), merged("hit"), merged("items")).drop("row")
+    return reduce(DataFrame.unionAll, passes).groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), merged("hit"), merged("items"), F.flatten(F.collect_list("matches")).alias("matches")).drop("row")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """Per document: words, words in benchmark passages, items found, a digest of their ids, and the verdict."""
+    """Per document: words, words in benchmark passages, items found, a digest of their ids, the verdict, and the words of the longest match."""
     found = benchmark_hits(docs, benchmark, window)
     items = F.array_sort(F.array_distinct(F.array_compact("items")))
     return found.select(
@@ -208,6 +238,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
         F.size(items).cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"),
         (F.size("hit") > 0).alias("contaminated"),
+        F.coalesce(F.array_max(F.transform("matches", lambda m: m["end"] - m["start"])), F.lit(0)).alias("longest_match"),
     )
 
 

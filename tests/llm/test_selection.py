@@ -14,6 +14,18 @@ def words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
 
+def longest_matches(text, name, item):
+    """(start, end, item, start in the item) of matches of ten words, or of the whole item, that go no further."""
+    found = []
+    for p in range(len(text)):
+        for q in range(len(item)):
+            if text[p] == item[q] and not (p and q and text[p - 1] == item[q - 1]):
+                n = next((k for k, (a, b) in enumerate(zip(text[p:], item[q:])) if a != b), min(len(text) - p, len(item) - q))
+                if n >= min(len(item), 10):
+                    found.append((p, p + n, name and str(name), q))
+    return found
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 300])
 def test_benchmark_passages(spark, documents, texts, block_bytes):
     long = max(texts.values(), key=len)
@@ -34,6 +46,8 @@ def test_benchmark_passages(spark, documents, texts, block_bytes):
                     names |= {n and str(n) for n in own}
         r = found.pop(doc)
         assert (r["n_words"], set(r["hit"]), set(r["items"])) == (len(w), hit, names)
+        longest = [m for name, text in items for m in longest_matches(w, name, words(text))]
+        assert sorted(map(tuple, r["matches"]), key=str) == sorted(longest, key=str)
     assert not found
     assert decontamination.contamination(documents, bench.where("false")).where("contaminated").count() == 0
 
