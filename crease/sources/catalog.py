@@ -254,9 +254,10 @@ def cascade_delete(spark: SparkSession, database: str, removals: DataFrame) -> D
     """Deletes the requested matches from the stored dimension and fact.
 
     Every requested match_id goes, however often it was requested; ids with
-    no match are ignored and fact rows without a match_id stay.  Both tables
-    are rewritten under new names and swapped in.  Returns per table the
-    rows before, deleted and after; a rerun deletes nothing.
+    no match are ignored and fact rows without a match_id stay.  A table that
+    holds requested matches is rewritten under a new name and swapped in; one
+    without any is left as it is.  Returns per table the rows before, deleted
+    and after; a rerun deletes nothing.
     """
     ids = removals.select("match_id").filter(F.col("match_id").isNotNull()).distinct()
     out = []
@@ -264,12 +265,11 @@ def cascade_delete(spark: SparkSession, database: str, removals: DataFrame) -> D
         name = f"{database}.{table}"
         current = spark.table(name)
         before = current.count()
-        kept = current.join(ids, "match_id", "left_anti").select(*current.columns)
-        if table == DIM_TABLE:
-            kept = dimension_order(kept)
-        replace_table(spark, kept, name)
-        after = spark.table(name).count()
-        out.append((table, before, before - after, after))
+        deleted = current.join(ids, "match_id", "left_semi").count()
+        if deleted:
+            kept = current.join(ids, "match_id", "left_anti").select(*current.columns)
+            replace_table(spark, dimension_order(kept) if table == DIM_TABLE else kept, name)
+        out.append((table, before, deleted, before - deleted))
     return spark.createDataFrame(
         out, "table_name string, rows_before bigint, rows_deleted bigint, rows_after bigint"
     )

@@ -53,7 +53,10 @@ def test_deleted_matches_leave_both_tables(spark):
     catalog.store_star_tables(spark, frame(spark, rows), "deleting")
     asked = spark.createDataFrame([(2,), (2,), (9,), (None,)], "match_id long")
     assert rows_of(catalog.cascade_delete(spark, "deleting", asked)) == [("dim_matches", 3, 1, 2), ("fact_deliveries", 36, 12, 24)]
+    files = sorted(spark.table("deleting.fact_deliveries").inputFiles())
     assert rows_of(catalog.cascade_delete(spark, "deleting", asked)) == [("dim_matches", 2, 0, 2), ("fact_deliveries", 24, 0, 24)]
+    assert sorted(spark.table("deleting.fact_deliveries").inputFiles()) == files
+    assert spark.table("deleting.fact_deliveries").where("match_id = 2").count() == 0
 
 
 def test_models_beat_their_baselines(spark):
