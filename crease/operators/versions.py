@@ -7,33 +7,86 @@ rows of its latest load, with exact repeats collapsed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions import innings_runs
 from crease.schemas import RAW_COLUMNS
+from crease.session import shared_dir
 
 
-def latest_loads(raw: DataFrame) -> DataFrame:
-    """(match_id, loaded_at) of each match's latest load."""
-    return (
-        raw.filter(F.col("match_id").isNotNull())
-        .groupBy("match_id")
-        .agg(F.max("loaded_at").alias("loaded_at"))
+#: Bits kept per innings of a load, 64 to a number: one for each ball up to over 51.
+_BALL_BITS = 512
+#: A list of loads or innings up to this long is sent to every executor, so that deliveries stay where they are read.
+_SHORT_LIST = 1_000_000
+_LOAD = ["match_id", "loaded_at"]
+_INNINGS = [*_LOAD, "innings"]
+
+
+def loaded_innings(raw: DataFrame) -> DataFrame:
+    """(match_id, loaded_at, innings, same_ball); same_ball is false only if every ball number occurs once.
+
+    An innings sets one bit per ball number, so it has fewer bits than rows as
+    soon as two rows share a number, as exact repeats always do.
+    """
+    slot = F.pmod((F.col("ball") * 10).cast("int"), F.lit(_BALL_BITS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot % 64)
+    words = [F.bit_or(F.when(F.floor(slot / 64) == i, bit)) for i in range(_BALL_BITS // 64)]
+    found = sum((F.coalesce(F.bit_count(w), F.lit(0)) for w in words), F.lit(0))
+    return raw.groupBy(*_INNINGS).agg((found < F.count(F.lit(1))).alias("same_ball"))
+
+
+def _listed(rows: DataFrame, listed: DataFrame, keys: list[str], how: str, *also) -> DataFrame:
+    """Semi or anti join of `rows` with a checkpointed list on `keys`, NULL equal to NULL, and on the conditions `also`."""
+    short = listed.count() <= _SHORT_LIST
+    listed = listed.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return rows.join(F.broadcast(listed) if short else listed, [*same, *also], how)
+
+
+def split_repeats(raw: DataFrame, innings: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The rows that have no exact repeat, and those that may have one; `innings` is loaded_innings(raw), if at hand.
+
+    A row may have a repeat if its load has the same ball of the same innings
+    twice.  That takes a few numbers per innings to find out, so the first
+    part, which is most of a feed, is never shuffled.
+    """
+    shared_dir(raw.sparkSession)
+    raw = raw.select(*RAW_COLUMNS)
+    innings = loaded_innings(raw) if innings is None else innings
+    number = F.coalesce("ball", F.lit(-1))
+    balls = (
+        _listed(raw, innings.filter("same_ball").select(*_INNINGS).checkpoint(), _INNINGS, "left_semi")
+        .groupBy(*_INNINGS, number.alias("_number"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .filter("_rows > 1")
+        .groupBy(*_INNINGS)
+        .agg(F.collect_list("_number").alias("_numbers"))
+        .checkpoint()
     )
+    repeated = F.array_contains("_numbers", number)
+    return _listed(raw, balls, _INNINGS, "left_anti", repeated), _listed(raw, balls, _INNINGS, "left_semi", repeated)
+
+
+def distinct_deliveries(raw: DataFrame, innings: DataFrame | None = None) -> DataFrame:
+    """The raw rows with exact repeats collapsed; `innings` as in split_repeats."""
+    single, repeated = split_repeats(raw, innings)
+    return single.unionByName(repeated.distinct().checkpoint())
 
 
 def current_match_versions(raw: DataFrame) -> DataFrame:
     """The rows of each match's latest load, exact repeats collapsed.
 
-    Rows are first made distinct (a shuffle on all columns, which spreads a
-    hot match over many tasks), then semi-joined with the latest load of
-    each match; AQE splits a skewed partition of that join.
+    The loads are listed when this is called.  Rows of older loads are then
+    dropped where they are read, and only rows that may be repeats are
+    shuffled, so reports over the result read just the columns they need.
     """
-    distinct_rows = raw.filter(F.col("match_id").isNotNull()).select(*RAW_COLUMNS).distinct()
-    return distinct_rows.join(latest_loads(raw), ["match_id", "loaded_at"], "left_semi").select(
-        *RAW_COLUMNS
-    )
+    shared_dir(raw.sparkSession)
+    rows = raw.filter(F.col("match_id").isNotNull() & F.col("loaded_at").isNotNull())
+    latest = F.max("loaded_at").over(Window.partitionBy("match_id"))
+    innings = loaded_innings(rows).withColumn("_old", F.col("loaded_at") < latest).checkpoint()
+    old = innings.filter("_old").select(*_LOAD).distinct().checkpoint()
+    return distinct_deliveries(_listed(rows, old, _LOAD, "left_anti"), innings.filter("NOT _old"))
 
 
 def reissued_match_changes(raw: DataFrame) -> DataFrame:
@@ -42,8 +95,7 @@ def reissued_match_changes(raw: DataFrame) -> DataFrame:
     Repeats are collapsed within each load.  A match is re-issued when its
     rows carry more than one loaded_at.
     """
-    distinct_rows = raw.filter(F.col("match_id").isNotNull()).select(*RAW_COLUMNS).distinct()
-    per_load = distinct_rows.groupBy("match_id", "loaded_at", "innings").agg(
+    per_load = distinct_deliveries(raw.filter(F.col("match_id").isNotNull())).groupBy("match_id", "loaded_at", "innings").agg(
         innings_runs(F.sum("runs_off_bat"), F.sum("extras")).alias("_runs"),
         F.count(F.lit(1)).alias("_rows"),
     )
