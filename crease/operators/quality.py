@@ -22,6 +22,7 @@ from crease.functions.ranking import rank_binned
 from crease.functions.reference_sql import legal_sql, utc_date_sql
 from crease.operators.deliveries import DELIVERY_FACT_SQL
 from crease.operators.matches import MATCH_DIMENSION_SQL
+from crease.operators.versions import split_repeats
 from crease.schemas import (
     DIM_COLUMNS,
     DIM_MAX_LENGTH,
@@ -184,7 +185,8 @@ def exact_duplicate_deliveries(raw: DataFrame) -> DataFrame:
     not a copy of its first issue.
     """
     return (
-        raw.groupBy(*RAW_COLUMNS)
+        split_repeats(raw)[1]
+        .groupBy(*RAW_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
     )
