@@ -239,10 +239,12 @@ def late_match_loads(raw: DataFrame, max_days: int = 7) -> DataFrame:
 def load_audit(raw: DataFrame, late_after_days: int = 7) -> DataFrame:
     """Per UTC load day: files, rows, exact repeats and late files.
 
-    Three aggregates in a row, each much smaller than the last: distinct
-    rows with their copies, then loads, then load days.
+    Three aggregates in a row, each much smaller than the last: the copies of
+    rows that may have some, then loads, then load days.
     """
-    distinct_rows = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    single, repeated = split_repeats(raw)
+    copies = repeated.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct_rows = single.withColumn("_copies", F.lit(1).cast("long")).unionByName(copies)
     loads = distinct_rows.groupBy("source_file", "loaded_at").agg(
         F.sum("_copies").alias("_rows"),
         F.count(F.lit(1)).alias("_distinct"),
