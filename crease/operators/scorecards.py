@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions import innings_runs, utc_date
-from crease.schemas import RAW_COLUMNS
+from crease.operators.versions import distinct_deliveries
 
 SCORECARD_COLUMNS = ["match_id", "innings", "batting_team", "runs", "wickets", "overs", "published_at"]
 
@@ -86,9 +86,7 @@ def scorecard_as_of_load(raw: DataFrame, scorecards: DataFrame) -> DataFrame:
     """
     keys = ["match_id", "innings", "day"]
     loads = (
-        raw.filter(F.col("match_id").isNotNull())
-        .select(*RAW_COLUMNS)
-        .distinct()
+        distinct_deliveries(raw.filter(F.col("match_id").isNotNull()))
         .groupBy("match_id", "source_file", "loaded_at", "innings")
         .agg(innings_runs(F.sum("runs_off_bat"), F.sum("extras")).cast("long").alias("load_runs"))
         .withColumn("day", utc_date(F.col("loaded_at")))
