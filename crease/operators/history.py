@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from crease.operators.deliveries import keep_seasons
 from crease.operators.matches import match_summary, with_match_result
+from crease.operators.versions import distinct_deliveries
 from crease.schemas import DEFAULT_SEASONS, DIM_COLUMNS, RAW_COLUMNS
 
 RESULT_COLUMNS = [c for c in DIM_COLUMNS if c != "match_stage"]
@@ -19,7 +20,7 @@ def load_results(raw: DataFrame, seasons: Iterable[str] = DEFAULT_SEASONS) -> Da
     rows = raw.where("match_id IS NOT NULL").select(*RAW_COLUMNS)
     # Each load is summed up as if it were a match of its own.
     load = F.struct("match_id", "loaded_at")
-    summary = with_match_result(match_summary(keep_seasons(rows.distinct(), seasons).withColumn("match_id", load)))
+    summary = with_match_result(match_summary(keep_seasons(distinct_deliveries(rows), seasons).withColumn("match_id", load)))
     results = summary.select(
         "match_id.match_id",
         "match_id.loaded_at",
