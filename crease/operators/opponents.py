@@ -5,8 +5,10 @@ the striker and an effect of the bowler, fitted together by regularised least
 squares.  Balls count only through their numbers and runs per striker, bowler
 and phase.  Given the bowlers' effects, each striker's best effect is a weighted
 mean, so conjugate gradients run over the bowlers alone: one step joins the
-counts with the bowlers, then with the strikers.  Effects stay in DataFrames;
-only sums and the three phase levels pass through the driver.
+counts with the bowlers, then with the strikers.  The counts are kept twice, by
+striker and by bowler, so that a step shuffles a few numbers per player and not
+the counts.  Effects stay in DataFrames; only sums and the three phase levels
+pass through the driver.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions import ball_faced
+from crease.operators.versions import broadcast_if_short
 from crease.session import shared_dir
 
 PHASES = ("Powerplay", "Middle", "Death")
@@ -37,10 +40,16 @@ def _striker_effects(pairs: DataFrame, levels: list[float], shrinkage: float, ru
     return pairs.groupBy("striker").agg((F.sum(runs - expected) / (balls + F.lit(shrinkage))).alias("a"))
 
 
-def _fitted(pairs: DataFrame, bowlers: DataFrame, levels: list[float], shrinkage: float, runs: Column) -> DataFrame:
-    """(bowler, f0, f1, f2): fitted runs off each bowler per phase, given effects `b` of the bowlers."""
-    known = pairs.join(bowlers, "bowler")
-    both = known.join(_striker_effects(known, levels, shrinkage, runs), "striker")
+def _fitted(
+    by_striker: DataFrame, by_bowler: DataFrame, bowlers: DataFrame, levels: list[float], shrinkage: float, runs: Column
+) -> DataFrame:
+    """(bowler, f0, f1, f2): fitted runs off each bowler per phase, given effects `b` of the bowlers (checkpointed).
+
+    `by_striker` and `by_bowler` are the same pair counts, kept together by one side.
+    """
+    bowlers = broadcast_if_short(bowlers)
+    strikers = _striker_effects(by_striker.join(bowlers, "bowler"), levels, shrinkage, runs).checkpoint()
+    both = by_bowler.join(bowlers, "bowler").join(broadcast_if_short(strikers), "striker")
     return both.groupBy("bowler").agg(
         *[F.sum(F.col(n) * (F.col("a") + F.col("b") + F.lit(x))).alias(f"f{i}") for i, (n, x) in enumerate(zip(_COUNTS, levels))]
     )
@@ -55,7 +64,8 @@ def opponent_adjusted_ratings(fact: DataFrame, shrinkage: float = 200.0, precisi
     An error is raised if `max_steps` do not reach that.
     """
     shared_dir(fact.sparkSession)
-    pairs = pair_counts(fact).checkpoint()
+    pairs = pair_counts(fact).repartition("striker").checkpoint()
+    by_bowler = pairs.repartition("bowler").checkpoint()
     phase_runs = fact.filter(F.col("innings").isin(1, 2) & ball_faced()).groupBy("match_phase").agg(F.sum("runs_off_bat").alias("y"))
     phase_runs = {r["match_phase"]: float(r["y"] or 0) for r in phase_runs.collect()}
     balls = [float(x or 0) for x in pairs.agg(*[F.sum(n) for n in _COUNTS]).first()]
@@ -69,8 +79,8 @@ def opponent_adjusted_ratings(fact: DataFrame, shrinkage: float = 200.0, precisi
 
     # b: effect, r: gradient, p: direction of search.  Both are scaled by the number of balls.
     weight = F.col("balls") + F.lit(shrinkage)
-    totals = pairs.groupBy("bowler").agg(F.sum(sum(F.col(n) for n in _COUNTS)).alias("balls"), F.sum("runs").alias("runs"), F.lit(0.0).alias("b"))
-    fit = _fitted(pairs, totals.select("bowler", "b"), levels, shrinkage, F.col("runs"))
+    totals = by_bowler.groupBy("bowler").agg(F.sum(sum(F.col(n) for n in _COUNTS)).alias("balls"), F.sum("runs").alias("runs"), F.lit(0.0).alias("b")).checkpoint()
+    fit = _fitted(pairs, by_bowler, totals.select("bowler", "b"), levels, shrinkage, F.col("runs"))
     all_phases = F.col("f0") + F.col("f1") + F.col("f2")
     state = totals.join(fit, "bowler").withColumn("r", F.col("runs") - all_phases).withColumn("p", F.col("r") / weight).checkpoint()
     sums = lambda df, *columns: [float(x or 0) for x in df.agg(*[F.sum(c) for c in columns]).first()]
@@ -84,7 +94,7 @@ def opponent_adjusted_ratings(fact: DataFrame, shrinkage: float = 200.0, precisi
     for _ in range(max_steps):
         if (square + sum(x * x for x in gradient)) ** 0.5 <= wanted:
             break
-        image = _fitted(pairs, state.select("bowler", F.col("p").alias("b")), direction, shrinkage, F.lit(0.0))
+        image = _fitted(pairs, by_bowler, state.select("bowler", F.col("p").alias("b")), direction, shrinkage, F.lit(0.0))
         step = state.join(image, "bowler").withColumn("q", all_phases + F.lit(shrinkage) * F.col("p")).checkpoint()
         curve, *moved = sums(step, F.col("p") * F.col("q"), "f0", "f1", "f2")
         length = inner / (curve + sum(x * d for x, d in zip(moved, direction)))
@@ -100,7 +110,7 @@ def opponent_adjusted_ratings(fact: DataFrame, shrinkage: float = 200.0, precisi
         raise RuntimeError(f"ratings are not within {precision} after {max_steps} steps")
 
     mean = sum(x * n for x, n in zip(levels, balls)) / sum(balls)
-    effects = _striker_effects(pairs.join(state.select("bowler", "b"), "bowler"), levels, shrinkage, F.col("runs"))
+    effects = _striker_effects(pairs.join(broadcast_if_short(state.select("bowler", "b")), "bowler"), levels, shrinkage, F.col("runs"))
     faced = pairs.groupBy("striker").agg(F.sum(sum(F.col(n) for n in _COUNTS)).alias("balls"))
     rate = lambda effect: (100 * (F.lit(mean) + F.col(effect))).alias("adjusted_rate")
     batting = faced.join(effects, "striker").select(F.lit("Batting").alias("role"), F.col("striker").alias("player_name"), "balls", rate("a"))
