@@ -62,3 +62,11 @@ def test_line_breaks_in_delivery_files_are_found(spark, tmp_path):
         files.write_csv_folder(df, path)
         assert files.has_quoted_breaks(spark, path) == (name == "breaks")
         assert sorted(map(tuple, files.read_delivery_csv(spark, path).collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_exported_deliveries_are_compressed(spark, tmp_path):
+    raw = frame(spark, innings_rows(1, 1, "Alpha", "Beta", 12))
+    built = build_match_dimension(raw), build_delivery_fact(raw)
+    files.export_star_csv(spark, *built, str(tmp_path / "star"))
+    parts = [p.name for p in (tmp_path / "star" / "fact_deliveries").glob("part-*")]
+    assert parts and all(p.endswith(".csv.gz") for p in parts)
