@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from crease.functions import innings_runs
 from crease.operators.scoring import chase_states
+from crease.session import shared_dir
 
 HOLDOUT_MOD = 5
 CHASE_FEATURES = [
@@ -209,7 +210,8 @@ def first_innings_projection(fact: DataFrame, dim: DataFrame, holdout_mod: int =
     Columns: match_id, season, venue, runs_at_10, wickets_at_10,
     projected_score (rounded to 0.1) and actual_score.
     """
-    ex = projection_examples(fact, dim, holdout_mod)
+    shared_dir(fact.sparkSession)
+    ex = projection_examples(fact, dim, holdout_mod).checkpoint()  # a row per match, read by every pass of the fit
     assembler = VectorAssembler(inputCols=PROJECTION_FEATURES, outputCol="features")
     model = LinearRegression(regParam=1e-3).fit(assembler.transform(ex.filter(~held_out(holdout_mod))))
     scored = model.transform(assembler.transform(ex.filter(held_out(holdout_mod))))
