@@ -3,6 +3,7 @@
 import random
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from crease.functions import hundredths_ratio
@@ -32,6 +33,22 @@ def test_only_the_member_itself_is_read(spark, tmp_path):
     assert [r["match_id"] for r in files.read_delivery_zip_archives(spark, str(tmp_path)).collect()] == [5]
 
 
+def test_archives_keep_text_and_reject_broken_lines(spark, tmp_path):
+    header = ",".join(RAW_COLUMNS)
+    with zipfile.ZipFile(tmp_path / "a.zip", "w") as archive:
+        archive.writestr("all_matches.csv", f"extra,{header}\n" + 'x,' + _line(match_id="1.0", venue='" The ""Oak"",\nTown "', striker="NA") + "\n")
+    with zipfile.ZipFile(tmp_path / "b.zip", "w") as archive:
+        archive.writestr("all_matches.csv", header + "\n")
+    rows = files.read_delivery_zip_archives(spark, str(tmp_path), chunk_rows=1).select("match_id", "venue", "striker", "bowler")
+    assert list(map(tuple, rows.collect())) == [(1, ' The "Oak",\nTown ', "NA", None)]
+    for name, text, error in (("c", f"{header}\n7,2025\n", "columns"), ("d", "match_id\n7\n", "lacks columns")):
+        (tmp_path / name).mkdir()
+        with zipfile.ZipFile(tmp_path / name / "a.zip", "w") as archive:
+            archive.writestr("all_matches.csv", text)
+        with pytest.raises(Exception, match=error):
+            files.read_delivery_zip_archives(spark, str(tmp_path / name)).collect()
+
+
 def test_hadoop_schemes_become_arrow_schemes():
     assert files.arrow_uri("s3a://bucket/x.zip") == "s3://bucket/x.zip"
     assert files.arrow_uri("hdfs://host/s3a://x") == "hdfs://host/s3a://x"
