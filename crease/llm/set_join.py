@@ -37,6 +37,9 @@ BLOCK = 512
 #: Words of 64 bits in a sketch of a set.
 SKETCH = 8
 
+#: Texts are looked up by so many bits of their hashes before they are moved, in a list of at most four million.
+CODE_BITS = 22
+
 
 def shingle_sets(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """(rows, tokens, bounds): the set of row i is tokens[bounds[i]:bounds[i + 1]], distinct and ascending."""
@@ -306,6 +309,16 @@ def _links(sets: DataFrame, similarity: int) -> DataFrame:
     return links.unionByName(_verified(stored(pairs.join(tried, ["a", "b"], "left_anti")), sets, similarity))
 
 
+def _likely(texts: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows of `texts` that may be in `listed` (text_hash): nearly all others are dropped where they are read.
+
+    Whole texts are costly to shuffle, and a long list of exact rows does not fit a broadcast.
+    """
+    code = lambda x: x.bitwiseAND(F.lit((1 << CODE_BITS) - 1)).cast("int")
+    codes = listed.select(code(F.col("text_hash")).alias("_code")).distinct()
+    return texts.join(F.broadcast(codes), code(F.xxhash64("text")) == F.col("_code"), "left_semi")
+
+
 def similar_sets(docs: DataFrame, shingle: int = 5, similarity: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id): every row of `docs` with the group of similar texts it belongs to.
 
@@ -339,7 +352,7 @@ def similar_sets(docs: DataFrame, shingle: int = 5, similarity: int = 80, id_col
     smallest = -(-similarity // (100 - similarity)) if similarity < 100 else 1 << 31
     open_ = stored(distinct.where(F.col("n") >= smallest).join(shared, "set_id", "left").where(f"sampled - coalesce(shared, 0) <= n * {100 - similarity} div 100").select("first.doc_id", "first.text_hash"))
 
-    chosen = texts.join(open_.toDF("_id", "_hash"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left_semi")
+    chosen = _likely(texts, open_).join(open_.toDF("_id", "_hash"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left_semi")
     # Equal tokens meet once per piece of text, however many sets have them, and only their counts travel back.
     packs = stored(chosen.select("text").mapInArrow(lambda x: _packed(x, shingle), "pack long, set_ids array<long>, sizes array<long>, tokens array<long>"))
     tallied = packs.select("pack", "tokens").mapInArrow(lambda x: _tallied(x, buckets), "bucket int, pack long, codes array<int>, counts array<int>")

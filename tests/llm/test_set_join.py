@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from crease.llm import set_join
 from tests.llm.test_simhash import groups
@@ -48,6 +49,15 @@ def test_groups_equal_all_pairs(spark, copies):
         assert found == plain(copies, similarity)
 
 
+def test_other_texts_are_dropped_before_they_move(spark):
+    texts = spark.range(2000).select("id", F.concat(F.lit("text "), "id").alias("text"))
+    listed = texts.where("id < 100").select(F.xxhash64("text").alias("text_hash"))
+    likely = set_join._likely(texts, listed)
+    assert likely.where("id < 100").count() == 100 and likely.count() < 110
+    plan = likely._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan
+
+
 def test_missing_and_repeated_ids(spark):
     text = " ".join(f"word{k}" for k in range(30))
     rows = [(None, text), (None, text + " more"), (5, text), (5, "other words"), (9, text + " still"), (None, "alone here"), (None, None)]
